@@ -92,7 +92,7 @@ def import_as_writes(clean: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Write validation
 
-_STRING = F.lit("STRING")
+_STRING = "STRING"
 
 
 def _member_type(v: Column, member: str) -> Column:
@@ -119,8 +119,8 @@ def parse_writes(writes: DataFrame) -> DataFrame:
         .when(~top.startswith("OBJECT"), F.lit("not a JSON object"))
         .when(name_t.isNull(), F.lit("missing name"))
         .when(code_t.isNull(), F.lit("missing country_code"))
-        .when(~name_t.eqNullSafe(_STRING), F.concat(F.lit("name is "), F.lower(name_t)))
-        .when(~code_t.eqNullSafe(_STRING), F.concat(F.lit("country_code is "), F.lower(code_t)))
+        .when(~name_t.eqNullSafe(F.lit(_STRING)), F.concat(F.lit("name is "), F.lower(name_t)))
+        .when(~code_t.eqNullSafe(F.lit(_STRING)), F.concat(F.lit("country_code is "), F.lower(code_t)))
     )
     return parsed.select(
         F.col("seq").cast("bigint").alias("seq"),
