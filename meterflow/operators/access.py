@@ -198,12 +198,19 @@ def distinct_keys_daily(requests: DataFrame, directory: DataFrame) -> DataFrame:
     )
 
 
-def key_working_set_approx(requests: DataFrame, directory: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct keys per hour (HyperLogLog++, ``rsd`` relative error)."""
+def key_working_set_approx(requests: DataFrame, directory: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct keys per hour with a DataSketches HLL sketch.
+
+    The sketch is exact while an hour holds few keys (it keeps a list of
+    hashed coupons) and has about 0.8% relative error at ``lg_config_k=14``
+    beyond that. Partial sketches are merged across tasks, so a hot hour costs
+    one small sketch per task.
+    """
     return (
         resolved_requests(requests, directory)
         .groupBy(F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour_start"))
-        .agg(F.count(F.lit(1)).alias("requests"), F.approx_count_distinct("cache_key", rsd).alias("distinct_keys"))
+        .agg(F.count(F.lit(1)).alias("requests"), F.hll_sketch_agg("cache_key", lg_config_k).alias("_sketch"))
+        .select("hour_start", "requests", F.hll_sketch_estimate("_sketch").alias("distinct_keys"))
     )
 
 

@@ -1,4 +1,6 @@
-"""Each job against the DuckDB SQL that states its result, at sf0.01."""
+"""Each job against the DuckDB SQL that states its result."""
+
+import os
 
 import pytest
 
@@ -60,15 +62,18 @@ CASES = {
 }
 
 
-@pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    """The sf0.01 tables, and the small copy with nulls, repeated rows and repeated keys."""
+    path = os.path.join(data_root, request.param)
+    return path, duck(path)
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_sql(spark, sf001, con, name):
+def test_matches_sql(spark, folder, name):
+    path, con = folder
     job, sql = CASES[name]
-    df = job(spark, sf001)
+    df = job(spark, path)
     expected = con.execute(sql)
     assert [c.lower() for c in df.columns] == [d[0].lower() for d in expected.description]
     got, want = spark_rows(df), duck_rows(con, sql)
