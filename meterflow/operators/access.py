@@ -16,12 +16,13 @@ from meterflow.operators.cache import (
     DEFAULT_CHUNK_ROWS,
     CachePolicy,
     cache_timeline,
+    chunk_buckets,
     policy_hit,
     running_totals,
     status,
 )
 from meterflow.operators.lookup import resolve, resolved_requests
-from meterflow.operators.ordering import range_buckets
+from meterflow.session import stage_table
 
 QUARTER = "15 minutes"
 HOT_SET_SIZE = 10
@@ -42,12 +43,18 @@ def timeline(
 ) -> DataFrame:
     """Cache timeline of the resolved requests of a log (see ``cache_timeline``).
 
-    Chunks are range buckets of ``seq`` sized from the raw log, a single-column
-    aggregate that does not need the lookup join.
+    Chunks and their bounds come from the raw log, which needs no lookup
+    join; the resolved requests, read by two branches of the timeline plan,
+    are written once as a table under the shared checkpoint folder.
     """
-    buckets = range_buckets(requests, "seq", chunk_rows)
-    resolved = resolved_requests(requests, directory)
-    return cache_timeline(resolved, buckets, policy, history_seconds=history_seconds, evictions=evictions)
+    buckets = chunk_buckets(requests, chunk_rows)
+    resolved = stage_table(
+        resolved_requests(requests, directory).select("seq", "ts", "city", "cache_key", "country_code", "latency_ms"),
+        "resolved-requests",
+    )
+    return cache_timeline(
+        resolved, buckets, policy, history_seconds=history_seconds, evictions=evictions, log=requests.select("seq", "ts")
+    )
 
 
 def cache_hit_labels(tl: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 
 from meterflow.operators import cache_kernel
 from meterflow.operators.cache_kernel import solve_chunk
-from meterflow.operators.ordering import RangeBuckets, exclusive_prefix
+from meterflow.operators.ordering import RangeBuckets, exclusive_prefix, range_buckets
 
 # The per-chunk kernel runs in Python workers; shipping its module by value
 # means executors need numpy and pandas, not an installed copy of this package.
@@ -48,6 +48,8 @@ cloudpickle.register_pickle_by_value(cache_kernel)
 DEFAULT_TTL_SECONDS = 600
 DEFAULT_CAPACITY = 10
 DEFAULT_CHUNK_ROWS = 250_000
+# Chunks smaller than this spend more on halos and task start-up than they save.
+MIN_CHUNK_ROWS = 5_000
 US = 1_000_000
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
@@ -86,17 +88,15 @@ class CachePolicy:
 # Spark plan
 
 
-def _halo_rows(rows: DataFrame, core: DataFrame, back_us: int, fwd_us: int) -> DataFrame:
+def _halo_rows(rows: DataFrame, bounds: DataFrame, back_us: int, fwd_us: int) -> DataFrame | None:
     """Copies of ``rows`` into the chunks whose halo they fall in.
 
-    The chunk bounds table has one row per chunk and time bucket its halo
-    touches (at most two per side), so it is small and broadcast; rows meet it
-    by an equi-join on their time bucket.
+    ``bounds`` has one row per chunk: its seq range and a time range that
+    contains every request of the chunk. The edge table built from it has one
+    row per chunk and time bucket its halo touches (at most two per side), so
+    it is small and broadcast; rows meet it by an equi-join on their bucket.
     """
     width = max(back_us, fwd_us, 1)
-    bounds = core.groupBy("chunk").agg(
-        F.min("seq").alias("s0"), F.max("seq").alias("s1"), F.min("ts_us").alias("t0"), F.max("ts_us").alias("t1")
-    )
     w = F.lit(width)
     sides = []
     if back_us > 0:
@@ -129,6 +129,20 @@ def _halo_rows(rows: DataFrame, core: DataFrame, back_us: int, fwd_us: int) -> D
     )
 
 
+def chunk_bounds(log: DataFrame, buckets: RangeBuckets) -> DataFrame:
+    """Seq and time range of every chunk, from the raw log (two columns, no join).
+
+    Resolved requests are a subset of the log, so these ranges contain theirs;
+    a wider range only adds earlier or later rows to a halo, never removes one.
+    """
+    return (
+        log.select(F.col("seq").cast("long").alias("seq"), micros(F.col("ts")).alias("ts_us"))
+        .withColumn("chunk", buckets.bucket(F.col("seq")))
+        .groupBy("chunk")
+        .agg(F.min("seq").alias("s0"), F.max("seq").alias("s1"), F.min("ts_us").alias("t0"), F.max("ts_us").alias("t1"))
+    )
+
+
 def cache_timeline(
     resolved: DataFrame,
     buckets: RangeBuckets,
@@ -136,6 +150,7 @@ def cache_timeline(
     history_seconds: int | None = None,
     evictions: bool = False,
     earlier: DataFrame | None = None,
+    log: DataFrame | None = None,
 ) -> DataFrame:
     """Per resolved request: repeat, distance, label and removal times.
 
@@ -145,6 +160,9 @@ def cache_timeline(
     repeat is looked for; set it to the largest TTL when sweeping policies.
     ``earlier`` optionally holds requests that precede all of ``resolved``
     (the tail of a stream); they inform the result but are not returned.
+    ``log`` is the raw request log ``resolved`` came from (``seq, ts``); when
+    given, chunk bounds are taken from it rather than from ``resolved``, so
+    the resolution join is not evaluated again for them.
 
     Output columns: chunk, seq, ts, city, cache_key, country_code, latency_ms,
     prev_seq, age_us, distinct_between, hit, evicted_at, expires_at,
@@ -168,7 +186,8 @@ def cache_timeline(
     pool = core if earlier is None else core.unionByName(
         shape(earlier).withColumn("chunk", F.lit(-1).cast("long")).withColumn("_core", F.lit(False))
     )
-    halo = _halo_rows(pool, core, history_us, fwd_us)
+    bounds = chunk_bounds(log if log is not None else resolved, buckets)
+    halo = _halo_rows(pool, bounds, history_us, fwd_us)
     rows = core.select("chunk", "seq", "ts_us", "city", "cache_key", "country_code", "latency_ms", "_core")
     if halo is not None:
         rows = rows.unionByName(halo)
@@ -198,6 +217,13 @@ def cache_timeline(
     )
 
 
+def chunk_buckets(requests: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> RangeBuckets:
+    """Chunks of ``seq`` for :func:`cache_timeline`: about ``chunk_rows`` rows
+    each, and at least two per core while chunks keep ``MIN_CHUNK_ROWS`` rows."""
+    cores = requests.sparkSession.sparkContext.defaultParallelism
+    return range_buckets(requests, "seq", chunk_rows, min_buckets=2 * cores, min_rows=min(MIN_CHUNK_ROWS, chunk_rows))
+
+
 def running_totals(timeline: DataFrame) -> DataFrame:
     """Add ``total_requests`` and ``total_hits`` up to and including each request.
 

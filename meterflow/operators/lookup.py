@@ -58,74 +58,87 @@ def _pattern_table(requests: DataFrame) -> DataFrame:
 
 
 def _anchor(pats: DataFrame) -> DataFrame:
-    pre_k = F.least(F.length("pre"), F.lit(ANCHOR_CHARS))
-    suf_k = F.least(F.length("suf"), F.lit(ANCHOR_CHARS))
-    kind = F.when(F.length("pre") > 0, F.lit("p")).when(F.length("suf") > 0, F.lit("s"))
-    k = F.when(kind == "p", pre_k).otherwise(suf_k)
-    key = F.when(kind == "p", F.substring("pre", 1, ANCHOR_CHARS)).otherwise(
-        F.substring("suf", -1 * ANCHOR_CHARS, ANCHOR_CHARS)
-    )
-    # A suffix shorter than ANCHOR_CHARS is used whole.
-    key = F.when(kind == "s", F.expr(f"substring(suf, -least(length(suf), {ANCHOR_CHARS}))")).otherwise(key)
+    """One join key per pattern.
+
+    ``p``/``s``: the first or last (up to) three literal characters; ``L``: a
+    pattern of ``_`` only, matching names of exactly that length; ``G``: only
+    ``_`` and ``%``, matching names at least that long. Patterns with literals
+    only in the middle get no key.
+    """
+    kind = (
+        F.when(F.length("pre") > 0, F.lit("p"))
+        .when(F.length("suf") > 0, F.lit("s"))
+        .when(F.col("shape_only") & ~F.col("like").contains("%"), F.lit("L"))
+        .when(F.col("shape_only"), F.lit("G"))
+    )
+    need = F.length(F.regexp_replace("like", "%", ""))
+    k = (
+        F.when(kind == "p", F.least(F.length("pre"), F.lit(ANCHOR_CHARS)))
+        .when(kind == "s", F.least(F.length("suf"), F.lit(ANCHOR_CHARS)))
+        .otherwise(need)
+    )
+    key = (
+        F.when(kind == "p", F.substring("pre", 1, ANCHOR_CHARS))
+        .when(kind == "s", F.expr(f"substring(suf, -least(length(suf), {ANCHOR_CHARS}))"))
+        .otherwise(F.lit(""))
+    )
     return pats.withColumn("a_kind", kind).withColumn("a_k", k).withColumn("a_key", key)
 
 
-def _name_anchors(names: DataFrame) -> DataFrame:
-    """Each name under its prefixes and suffixes of 1 to ANCHOR_CHARS characters."""
+def _name_side(names: DataFrame) -> DataFrame:
+    """Everything a pattern key can meet: each name under its prefixes and
+    suffixes of 1 to ANCHOR_CHARS characters (one name per row, checked with
+    LIKE after the join), plus per-length summaries for the ``L`` and ``G``
+    keys (a count and the lowest-id row, no check needed)."""
     entries = []
     for k in range(1, ANCHOR_CHARS + 1):
         ok = F.length("lname") >= k
         entries.append(F.when(ok, F.struct(F.lit("p").alias("a_kind"), F.lit(k).alias("a_k"), F.substring("lname", 1, k).alias("a_key"))))
         entries.append(F.when(ok, F.struct(F.lit("s").alias("a_kind"), F.lit(k).alias("a_k"), F.substring("lname", -k, k).alias("a_key"))))
-    exploded = names.select("id", "name", "country_code", "lname", F.explode(F.array_compact(F.array(*entries))).alias("a"))
-    return exploded.select("id", "name", "country_code", "lname", "a.a_kind", "a.a_k", "a.a_key")
+    anchors = names.select(
+        F.explode(F.array_compact(F.array(*entries))).alias("a"), "lname", F.lit(1).cast("long").alias("_n"),
+        _winner_struct().alias("_w"),
+    ).select("a.a_kind", "a.a_k", "a.a_key", "lname", "_n", "_w")
+    lengths = names.groupBy(F.length("lname").alias("_len")).agg(F.count(F.lit(1)).alias("_n"), F.min(_winner_struct()).alias("_w"))
+    exact = lengths.select(
+        F.lit("L").alias("a_kind"), F.col("_len").alias("a_k"), F.lit("").alias("a_key"),
+        F.lit(None).cast("string").alias("lname"), "_n", "_w",
+    )
+    at_least = (
+        lengths.select(F.explode(F.sequence(F.lit(0), F.col("_len"))).alias("a_k"), "_n", "_w")
+        .groupBy("a_k")
+        .agg(F.sum("_n").alias("_n"), F.min("_w").alias("_w"))
+        .select(F.lit("G").alias("a_kind"), "a_k", F.lit("").alias("a_key"), F.lit(None).cast("string").alias("lname"), "_n", "_w")
+    )
+    return anchors.unionByName(exact).unionByName(at_least)
 
 
 def pattern_matches(requests: DataFrame, directory: DataFrame) -> DataFrame:
-    """Per distinct lower-cased pattern: ``lpat, matches, _winner``; 0 matches included."""
-    pats = _anchor(_pattern_table(requests))
+    """Per distinct lower-cased pattern with at least one match: ``lpat, matches, _winner``.
+
+    Keyed patterns take one equi-join against :func:`_name_side`; the few
+    patterns with literals only in the middle (such as ``%ab%``) are tested
+    against every name.
+    """
+    pats = _anchor(_pattern_table(requests)).where(F.col("like").isNotNull())
     names = _names(directory)
     matched = F.expr(f"like(lname, like, '{ESCAPE}{ESCAPE}')")
-
-    anchored = pats.where(F.col("a_kind").isNotNull() & F.col("like").isNotNull())
-    by_anchor = (
-        anchored.join(_name_anchors(names), ["a_kind", "a_k", "a_key"])
-        .where(matched)
-        .groupBy("lpat")
-        .agg(F.count(F.lit(1)).alias("matches"), F.min(_winner_struct()).alias(_WINNER))
-    )
-
-    # Patterns made only of % and _: a name matches on its length alone.
-    shapes = pats.where(F.col("a_kind").isNull() & F.col("shape_only")).select(
-        "lpat",
-        F.length(F.regexp_replace("like", "%", "")).alias("_need"),
-        F.col("like").contains("%").alias("_open"),
-    )
-    lengths = names.groupBy(F.length("lname").alias("_len")).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(_winner_struct()).alias("_w")
-    )
-    by_shape = (
-        shapes.join(
-            lengths,
-            (F.col("_len") == F.col("_need")) | (F.col("_open") & (F.col("_len") >= F.col("_need"))),
-        )
+    keyed = (
+        pats.where(F.col("a_kind").isNotNull())
+        .select("lpat", "like", "a_kind", "a_k", "a_key")
+        .join(_name_side(names), ["a_kind", "a_k", "a_key"])
+        .where(F.col("lname").isNull() | matched)
         .groupBy("lpat")
         .agg(F.sum("_n").alias("matches"), F.min("_w").alias(_WINNER))
     )
-
-    # Literals only in the middle (such as %ab%): tested against every name.
-    inner = pats.where(F.col("a_kind").isNull() & ~F.col("shape_only") & F.col("like").isNotNull())
-    by_scan = (
-        inner.select("lpat", "like")
+    inner = (
+        pats.where(F.col("a_kind").isNull())
+        .select("lpat", "like")
         .join(names, matched)
         .groupBy("lpat")
         .agg(F.count(F.lit(1)).alias("matches"), F.min(_winner_struct()).alias(_WINNER))
     )
-
-    found = by_anchor.unionByName(by_shape).unionByName(by_scan)
-    return pats.select("lpat").join(found, "lpat", "left").select(
-        "lpat", F.coalesce("matches", F.lit(0)).cast("bigint").alias("matches"), _WINNER
-    )
+    return keyed.unionByName(inner).select("lpat", F.col("matches").cast("bigint").alias("matches"), _WINNER)
 
 
 def resolve(requests: DataFrame, directory: DataFrame) -> DataFrame:

@@ -33,17 +33,22 @@ class RangeBuckets:
         return F.floor((col - F.lit(self.low)) / F.lit(self.width)).cast("long")
 
 
-def range_buckets(df: DataFrame, col: str, target_rows: int = DEFAULT_BUCKET_ROWS) -> RangeBuckets:
+def range_buckets(
+    df: DataFrame, col: str, target_rows: int = DEFAULT_BUCKET_ROWS, min_buckets: int = 1, min_rows: int = 1
+) -> RangeBuckets:
     """Bucket ranges of ``col`` holding about ``target_rows`` rows each.
 
-    One aggregate (min, max, count) over a single column; the three numbers
-    are the only values brought to the driver.
+    ``min_buckets`` asks for at least that many buckets (to occupy every
+    core) as long as each keeps ``min_rows`` rows. One aggregate (min, max,
+    count) over a single column; the three numbers are the only values
+    brought to the driver.
     """
     row = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi"), F.count(col).alias("n")).first()
     if row["n"] == 0 or row["lo"] is None:
         return RangeBuckets(0, 1, 0)
     lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
-    buckets = min(MAX_BUCKETS, max(1, math.ceil(n / max(1, target_rows))))
+    wanted = max(math.ceil(n / max(1, target_rows)), min(min_buckets, n // max(1, min_rows)))
+    buckets = min(MAX_BUCKETS, max(1, wanted))
     width = max(1, math.ceil((hi - lo + 1) / buckets))
     return RangeBuckets(lo, width, n)
 

@@ -5,5 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin repartition an input that has fewer splits than the cluster has cores.
+
+    A small file written as one row group is read by one task, and every
+    narrow step after the scan (parsing, filters, broadcast joins, partial
+    aggregates) would stay in that task. Large inputs already arrive in many
+    splits and are left alone. Column pruning still reaches the scan, so only
+    the columns a query uses are redistributed.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: zoneless times are formatted in UTC, and
 # adaptive execution re-plans joins and splits skewed partitions at run time.
@@ -32,15 +32,34 @@ def apply_job_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def shared_dir(spark: SparkSession) -> str | None:
+    """The cluster's shared checkpoint folder, or None when none is configured."""
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    Used where one result feeds several branches of a plan: the branches read
+    the written table instead of each recomputing its joins, and a lost
+    executor does not send the job back through them. Without a configured
+    folder the DataFrame is returned as it is.
+    """
+    spark = df.sparkSession
+    if not shared_dir(spark):
+        return df
+    path = work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the cluster's shared checkpoint location.
 
     The location is read from ``spark.checkpoint.dir``; jobs never fall back to
     a machine-local folder, because executors on other hosts could not see it.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    base = shared_dir(spark)
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"

@@ -24,8 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meterflow.functions.rounding import percentage_half_even, round_half_even
 from meterflow.operators import access as ac
 from meterflow.operators import lookup as lk
-from meterflow.operators.cache import DEFAULT_CHUNK_ROWS, CachePolicy, cache_timeline, running_totals, status
-from meterflow.operators.ordering import range_buckets
+from meterflow.operators.cache import DEFAULT_CHUNK_ROWS, CachePolicy, cache_timeline, chunk_buckets, running_totals, status
 from meterflow.session import build_session
 from meterflow.sources import snapshots
 from meterflow.sources.telemetry import write_telemetry_batch
@@ -63,7 +62,7 @@ def process_lookup_batch(
         )
         req0, hits0 = (before["requests"], before["hits"]) if before else (0, 0)
 
-        tl = cache_timeline(resolved, range_buckets(requests, "seq", chunk_rows), policy, earlier=tail).persist()
+        tl = cache_timeline(resolved, chunk_buckets(requests, chunk_rows), policy, earlier=tail, log=requests).persist()
         try:
             run = running_totals(tl)
             total_req = F.col("total_requests") + F.lit(req0)
