@@ -20,16 +20,49 @@ Plan shape:
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.patterns import ESCAPE, is_pattern, like_pattern, literal_prefix, literal_suffix
 from meterflow.functions.text import cache_key
+from meterflow.session import stage_table
 
 ANCHOR_CHARS = 3
 _WINNER = "_winner"
 
 
+@dataclass(frozen=True)
+class DirectoryIndex:
+    """The directory-side tables of a lookup, built once per directory.
+
+    ``keys``: one row per lower-cased name (match count, lowest-id row);
+    ``names``: the rows with their lower-cased name; ``name_side``: what
+    pattern keys join against. A stream over a fixed directory builds this
+    once (see :func:`staged_index`) instead of once per micro-batch.
+    """
+
+    keys: DataFrame
+    names: DataFrame
+    name_side: DataFrame
+
+
+def index_directory(directory: DataFrame) -> DirectoryIndex:
+    names = _names(directory)
+    return DirectoryIndex(directory_keys(directory), names, _name_side(names))
+
+
+def staged_index(directory: DataFrame) -> DirectoryIndex:
+    """:func:`index_directory` written once under the shared checkpoint folder."""
+    idx = index_directory(directory)
+    return DirectoryIndex(
+        stage_table(idx.keys, "directory-keys"),
+        stage_table(idx.names, "directory-names"),
+        stage_table(idx.name_side, "directory-name-side"),
+    )
+
+
 def _winner_struct() -> Column:
     return F.struct(F.col("id"), F.col("name"), F.col("country_code"))
 
@@ -113,20 +146,21 @@ def _name_side(names: DataFrame) -> DataFrame:
     return anchors.unionByName(exact).unionByName(at_least)
 
 
-def pattern_matches(requests: DataFrame, directory: DataFrame) -> DataFrame:
+def pattern_matches(requests: DataFrame, directory: DataFrame, index: DirectoryIndex | None = None) -> DataFrame:
     """Per distinct lower-cased pattern with at least one match: ``lpat, matches, _winner``.
 
     Keyed patterns take one equi-join against :func:`_name_side`; the few
     patterns with literals only in the middle (such as ``%ab%``) are tested
     against every name.
     """
+    idx = index or index_directory(directory)
     pats = _anchor(_pattern_table(requests)).where(F.col("like").isNotNull())
-    names = _names(directory)
+    names = idx.names
     matched = F.expr(f"like(lname, like, '{ESCAPE}{ESCAPE}')")
     keyed = (
         pats.where(F.col("a_kind").isNotNull())
         .select("lpat", "like", "a_kind", "a_k", "a_key")
-        .join(_name_side(names), ["a_kind", "a_k", "a_key"])
+        .join(idx.name_side, ["a_kind", "a_k", "a_key"])
         .where(F.col("lname").isNull() | matched)
         .groupBy("lpat")
         .agg(F.sum("_n").alias("matches"), F.min("_w").alias(_WINNER))
@@ -141,16 +175,17 @@ def pattern_matches(requests: DataFrame, directory: DataFrame) -> DataFrame:
     return keyed.unionByName(inner).select("lpat", F.col("matches").cast("bigint").alias("matches"), _WINNER)
 
 
-def resolve(requests: DataFrame, directory: DataFrame) -> DataFrame:
+def resolve(requests: DataFrame, directory: DataFrame, index: DirectoryIndex | None = None) -> DataFrame:
     """Every request with ``cache_key, matches, id, name, country_code`` of the winner.
 
     Request columns are kept; unmatched requests have ``matches = 0`` and null
-    winner columns.
+    winner columns. ``index`` reuses directory-side tables built earlier.
     """
-    plain_keys = directory_keys(directory).select(
+    idx = index or index_directory(directory)
+    plain_keys = idx.keys.select(
         F.lit(False).alias("_is_pattern"), F.col("lname").alias("_key"), "matches", _WINNER
     )
-    pattern_keys = pattern_matches(requests, directory).select(
+    pattern_keys = pattern_matches(requests, directory, idx).select(
         F.lit(True).alias("_is_pattern"), F.col("lpat").alias("_key"), "matches", _WINNER
     )
     keys = plain_keys.unionByName(pattern_keys)

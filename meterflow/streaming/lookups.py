@@ -44,10 +44,11 @@ def process_lookup_batch(
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
     kafka_servers: str | None = None,
     topic: str | None = None,
+    index: lk.DirectoryIndex | None = None,
 ) -> None:
     out, state = out_dir.rstrip("/"), state_dir.rstrip("/")
-    requests = batch.select("seq", "ts", "city", "latency_ms")
-    resolved_all = lk.resolve(requests, directory).persist()
+    requests = batch.select("seq", "ts", "city", "latency_ms").persist()
+    resolved_all = lk.resolve(requests, directory, index).persist()
     try:
         snapshots.write_version(
             resolved_all.select("seq", "ts", "city", "cache_key", "matches", "id", "country_code"), f"{out}/resolved", batch_id
@@ -57,9 +58,7 @@ def process_lookup_batch(
 
         prev = snapshots.latest_before(spark, f"{state}/tail", batch_id)
         tail = snapshots.read_version(spark, f"{state}/tail", prev) if prev is not None else None
-        before = (
-            snapshots.read_version(spark, f"{state}/totals", prev).first() if prev is not None else None
-        )
+        before = snapshots.read_version(spark, f"{state}/totals", prev).first() if prev is not None else None
         req0, hits0 = (before["requests"], before["hits"]) if before else (0, 0)
 
         tl = cache_timeline(resolved, chunk_buckets(requests, chunk_rows), policy, earlier=tail, log=requests).persist()
@@ -82,14 +81,14 @@ def process_lookup_batch(
             write_telemetry_batch(
                 written.select(F.col("seq").cast("string").alias("key"), "value"), f"{out}/telemetry", batch_id, kafka_servers, topic
             )
-            counts = tl.agg(F.count(F.lit(1)).alias("n"), F.count_if("hit").alias("h")).first()
-            totals = spark.createDataFrame(
-                [(req0 + counts["n"], hits0 + counts["h"])], "requests bigint, hits bigint"
-            )
+            # Batch counts and its newest request time in one pass over the written events.
+            agg = written.agg(
+                F.count(F.lit(1)).alias("n"), F.count_if(F.col("cache_status") == "Hit").alias("h"), F.max("ts").alias("newest")
+            ).first()
+            totals = spark.createDataFrame([(req0 + agg["n"], hits0 + agg["h"])], "requests bigint, hits bigint")
             pool = resolved if tail is None else tail.select(*TAIL_COLUMNS).unionByName(resolved)
-            newest = pool.agg(F.max("ts")).first()[0]
-            keep = pool if newest is None else pool.where(
-                F.col("ts") > F.lit(newest) - F.expr(f"INTERVAL {policy.ttl_seconds} SECONDS")
+            keep = pool if agg["newest"] is None else pool.where(
+                F.col("ts") > F.lit(agg["newest"]) - F.expr(f"INTERVAL {policy.ttl_seconds} SECONDS")
             )
             snapshots.write_version(keep, f"{state}/tail", batch_id)
             snapshots.write_version(totals, f"{state}/totals", batch_id)
@@ -97,6 +96,7 @@ def process_lookup_batch(
             tl.unpersist()
     finally:
         resolved_all.unpersist()
+        requests.unpersist()
 
 
 def start_lookup_stream(
@@ -117,9 +117,13 @@ def start_lookup_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)
+    # The directory is fixed for the life of the stream: index it once.
+    index = lk.staged_index(directory)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        process_lookup_batch(spark, batch, batch_id, directory, out_dir, state_dir, policy, chunk_rows, kafka_servers, topic)
+        process_lookup_batch(
+            spark, batch, batch_id, directory, out_dir, state_dir, policy, chunk_rows, kafka_servers, topic, index
+        )
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if available_now:
