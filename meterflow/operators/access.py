@@ -276,13 +276,16 @@ def hot_keys_hourly(requests: DataFrame, directory: DataFrame, policy: CachePoli
 
 
 def cache_evictions(tl: DataFrame) -> DataFrame:
-    """Removals per hour: capacity evictions and TTL expirations."""
-    ev = tl.where(F.col("evicted_at").isNotNull()).select(
-        F.date_trunc("hour", "evicted_at").cast("timestamp_ntz").alias("hour_start"), F.lit(True).alias("_evict")
-    )
-    ex = tl.where(F.col("expires_at").isNotNull()).select(
-        F.date_trunc("hour", "expires_at").cast("timestamp_ntz").alias("hour_start"), F.lit(False).alias("_evict")
+    """Removals per hour: capacity evictions and TTL expirations.
+
+    An entry is either evicted or expires (or is renewed), never both, so one
+    pass over the timeline classifies every removal.
+    """
+    removed_at = F.coalesce("evicted_at", "expires_at")
+    removals = tl.where(removed_at.isNotNull()).select(
+        F.date_trunc("hour", removed_at).cast("timestamp_ntz").alias("hour_start"),
+        F.col("evicted_at").isNotNull().alias("_evict"),
     )
-    return ev.unionByName(ex).groupBy("hour_start").agg(
+    return removals.groupBy("hour_start").agg(
         F.count_if("_evict").cast("bigint").alias("evictions"), F.count_if(~F.col("_evict")).cast("bigint").alias("expirations")
     )

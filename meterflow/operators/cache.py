@@ -40,6 +40,7 @@ from pyspark.sql import functions as F
 from meterflow.operators import cache_kernel
 from meterflow.operators.cache_kernel import solve_chunk
 from meterflow.operators.ordering import RangeBuckets, exclusive_prefix, range_buckets
+from meterflow.session import stage_table
 
 # The per-chunk kernel runs in Python workers; shipping its module by value
 # means executors need numpy and pandas, not an installed copy of this package.
@@ -224,12 +225,16 @@ def chunk_buckets(requests: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) ->
     return range_buckets(requests, "seq", chunk_rows, min_buckets=2 * cores, min_rows=min(MIN_CHUNK_ROWS, chunk_rows))
 
 
-def running_totals(timeline: DataFrame) -> DataFrame:
+def running_totals(timeline: DataFrame, stage: bool = True) -> DataFrame:
     """Add ``total_requests`` and ``total_hits`` up to and including each request.
 
     Within a chunk the counts come from the chunk's own cumulative sums; the
-    chunk offsets are a prefix sum over the small table of chunk totals.
+    chunk offsets are a prefix sum over the small table of chunk totals. The
+    timeline feeds both, so it is written once rather than solved twice
+    (pass ``stage=False`` for a timeline that is already persisted).
     """
+    if stage:
+        timeline = stage_table(timeline, "cache-timeline")
     totals = timeline.groupBy("chunk").agg(
         F.max("local_requests").alias("req"), F.max("local_hits").alias("hits")
     )

@@ -20,11 +20,16 @@ class PrefixCounter:
     """
 
     def __init__(self, values: np.ndarray):
+        values = np.asarray(values, dtype=np.int64)
         n = len(values)
         self.n = n
         size = 1 << max(0, int(n - 1).bit_length()) if n > 0 else 1
-        self.stride = n + 3  # larger than any value or threshold
-        base = np.full(size, n + 2, dtype=np.int64)
+        # Values must be non-negative. Thresholds are clamped to top, which
+        # already counts every value, so each block's values and thresholds
+        # stay below the stride between blocks.
+        self.top = (int(values.max()) + 1) if n > 0 else 1
+        self.stride = self.top + 1
+        base = np.full(size, self.top, dtype=np.int64)
         base[:n] = values
         self.levels = []
         bs = 1
@@ -36,7 +41,7 @@ class PrefixCounter:
 
     def count(self, x: np.ndarray, t: np.ndarray) -> np.ndarray:
         end = np.asarray(x, dtype=np.int64) + 1
-        t = np.asarray(t, dtype=np.int64)
+        t = np.clip(np.asarray(t, dtype=np.int64), 0, self.top)
         out = np.zeros(len(end), dtype=np.int64)
         for level, arr in enumerate(self.levels):
             sel = ((end >> level) & 1).astype(bool)

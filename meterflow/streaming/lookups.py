@@ -63,7 +63,7 @@ def process_lookup_batch(
 
         tl = cache_timeline(resolved, chunk_buckets(requests, chunk_rows), policy, earlier=tail, log=requests).persist()
         try:
-            run = running_totals(tl)
+            run = running_totals(tl, stage=False)
             total_req = F.col("total_requests") + F.lit(req0)
             total_hits = F.col("total_hits") + F.lit(hits0)
             events = run.select(
