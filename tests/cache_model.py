@@ -1,4 +1,4 @@
-"""Brute-force reference model of the cache rules, used by the tests.
+"""Brute-force model of the cache rules, used by the tests.
 
 It follows the rule definitions literally, request by request, with Python
 sets; it is quadratic and only meant for small inputs.
