@@ -11,11 +11,12 @@ Plan shape:
   winning row) before any join, so requests join one row per key. A key that
   draws a third of all requests is a skewed join partition, which adaptive
   execution splits (``spark.sql.adaptive.skewJoin.enabled``).
-* Patterns are de-duplicated first. A pattern with a literal prefix or suffix
-  joins the directory on its first or last (up to) three characters, an
-  equi-join; a pattern made only of ``%`` and ``_`` depends on name length
-  alone and joins a table of name lengths; only the rest (literals in the
-  middle, such as ``%ab%``) are tested against every name.
+* Patterns are de-duplicated first and each gets one equi-join key: its
+  first or last (up to) three literal characters, a three-character run of
+  literals inside it, or, for a pattern made only of ``%`` and ``_``, the
+  name length it needs (answered from a small table of name lengths). Only
+  patterns whose literal runs are all shorter than three characters (such as
+  ``%a%b%``) are tested against every name.
 """
 
 from __future__ import annotations
@@ -63,6 +64,16 @@ def staged_index(directory: DataFrame) -> DirectoryIndex:
     )
 
 
+# The first run of at least ANCHOR_CHARS literal tokens (plain or escaped
+# characters); whole tokens are skipped from the start so the run never
+# begins inside an escape pair.
+_INNER_RUN = rf"(?s)^(?:[^\\]|\\.)*?((?:[^%_\\]|\\.){{{ANCHOR_CHARS},}})"
+
+
+def _unescape_literal(col: Column) -> Column:
+    return F.regexp_replace(col, r"(?s)\\(.)", "$1")
+
+
 def _winner_struct() -> Column:
     return F.struct(F.col("id"), F.col("name"), F.col("country_code"))
 
@@ -95,24 +106,30 @@ def _anchor(pats: DataFrame) -> DataFrame:
 
     ``p``/``s``: the first or last (up to) three literal characters; ``L``: a
     pattern of ``_`` only, matching names of exactly that length; ``G``: only
-    ``_`` and ``%``, matching names at least that long. Patterns with literals
-    only in the middle get no key.
+    ``_`` and ``%``, matching names at least that long; ``g``: literals only in
+    the middle, keyed by the first three characters of the first literal run
+    of three or more, which every match contains. Patterns whose literal runs
+    are all shorter than that get no key.
     """
+    gram = _unescape_literal(F.regexp_extract("like", _INNER_RUN, 1))
     kind = (
         F.when(F.length("pre") > 0, F.lit("p"))
         .when(F.length("suf") > 0, F.lit("s"))
         .when(F.col("shape_only") & ~F.col("like").contains("%"), F.lit("L"))
         .when(F.col("shape_only"), F.lit("G"))
+        .when(F.length(gram) >= ANCHOR_CHARS, F.lit("g"))
     )
     need = F.length(F.regexp_replace("like", "%", ""))
     k = (
         F.when(kind == "p", F.least(F.length("pre"), F.lit(ANCHOR_CHARS)))
         .when(kind == "s", F.least(F.length("suf"), F.lit(ANCHOR_CHARS)))
+        .when(kind == "g", F.lit(ANCHOR_CHARS))
         .otherwise(need)
     )
     key = (
         F.when(kind == "p", F.substring("pre", 1, ANCHOR_CHARS))
         .when(kind == "s", F.expr(f"substring(suf, -least(length(suf), {ANCHOR_CHARS}))"))
+        .when(kind == "g", F.substring(gram, 1, ANCHOR_CHARS))
         .otherwise(F.lit(""))
     )
     return pats.withColumn("a_kind", kind).withColumn("a_k", k).withColumn("a_key", key)
@@ -120,9 +137,10 @@ def _anchor(pats: DataFrame) -> DataFrame:
 
 def _name_side(names: DataFrame) -> DataFrame:
     """Everything a pattern key can meet: each name under its prefixes and
-    suffixes of 1 to ANCHOR_CHARS characters (one name per row, checked with
-    LIKE after the join), plus per-length summaries for the ``L`` and ``G``
-    keys (a count and the lowest-id row, no check needed)."""
+    suffixes of 1 to ANCHOR_CHARS characters and under each distinct
+    ANCHOR_CHARS-character run inside it (one name per row, checked with LIKE
+    after the join), plus per-length summaries for the ``L`` and ``G`` keys (a
+    count and the lowest-id row, no check needed)."""
     entries = []
     for k in range(1, ANCHOR_CHARS + 1):
         ok = F.length("lname") >= k
@@ -132,6 +150,17 @@ def _name_side(names: DataFrame) -> DataFrame:
         F.explode(F.array_compact(F.array(*entries))).alias("a"), "lname", F.lit(1).cast("long").alias("_n"),
         _winner_struct().alias("_w"),
     ).select("a.a_kind", "a.a_k", "a.a_key", "lname", "_n", "_w")
+    # Every distinct run of ANCHOR_CHARS characters inside a name, once per name.
+    grams = F.array_distinct(
+        F.transform(
+            F.sequence(F.lit(1), F.greatest(F.length("lname") - ANCHOR_CHARS + 1, F.lit(1))),
+            lambda i: F.substring("lname", i, ANCHOR_CHARS),
+        )
+    )
+    inner = names.where(F.length("lname") >= ANCHOR_CHARS).select(
+        F.lit("g").alias("a_kind"), F.lit(ANCHOR_CHARS).alias("a_k"), F.explode(grams).alias("a_key"), "lname",
+        F.lit(1).cast("long").alias("_n"), _winner_struct().alias("_w"),
+    )
     lengths = names.groupBy(F.length("lname").alias("_len")).agg(F.count(F.lit(1)).alias("_n"), F.min(_winner_struct()).alias("_w"))
     exact = lengths.select(
         F.lit("L").alias("a_kind"), F.col("_len").alias("a_k"), F.lit("").alias("a_key"),
@@ -143,15 +172,15 @@ def _name_side(names: DataFrame) -> DataFrame:
         .agg(F.sum("_n").alias("_n"), F.min("_w").alias("_w"))
         .select(F.lit("G").alias("a_kind"), "a_k", F.lit("").alias("a_key"), F.lit(None).cast("string").alias("lname"), "_n", "_w")
     )
-    return anchors.unionByName(exact).unionByName(at_least)
+    return anchors.unionByName(inner).unionByName(exact).unionByName(at_least)
 
 
 def pattern_matches(requests: DataFrame, directory: DataFrame, index: DirectoryIndex | None = None) -> DataFrame:
     """Per distinct lower-cased pattern with at least one match: ``lpat, matches, _winner``.
 
-    Keyed patterns take one equi-join against :func:`_name_side`; the few
-    patterns with literals only in the middle (such as ``%ab%``) are tested
-    against every name.
+    Keyed patterns take one equi-join against :func:`_name_side`; only
+    patterns whose literal runs are all shorter than ANCHOR_CHARS (such as
+    ``%a%b%``) are tested against every name.
     """
     idx = index or index_directory(directory)
     pats = _anchor(_pattern_table(requests)).where(F.col("like").isNotNull())

@@ -45,9 +45,15 @@ def test_lookup_walkthrough_with_capacity_two(spark):
 
 
 def test_patterns_and_escapes(spark):
-    rows = [(1, 0, "l_on"), (2, 1, "%"), (3, 2, "P\\aris"), (4, 3, "pari\\"), (5, 4, "%s"), (6, 5, "_"), (7, 6, "o%o"), (8, 7, "%ar%")]
+    rows = [
+        (1, 0, "l_on"), (2, 1, "%"), (3, 2, "P\\aris"), (4, 3, "pari\\"), (5, 4, "%s"), (6, 5, "_"), (7, 6, "o%o"),
+        (8, 7, "%ar%"), (9, 8, "%ari%"), (10, 9, "%slo%"), (11, 10, "_ari_"), (12, 11, "%\\%ar%"), (13, 12, "_%_"),
+    ]
     res = {r.seq: (r.matches, r.id) for r in lk.lookup_resolve(requests(spark, rows), directory(spark)).collect()}
-    assert res == {1: (1, 2), 2: (5, 1), 3: (2, 1), 4: (0, None), 5: (2, 1), 6: (0, None), 7: (1, 4), 8: (2, 1)}
+    assert res == {
+        1: (1, 2), 2: (5, 1), 3: (2, 1), 4: (0, None), 5: (2, 1), 6: (0, None), 7: (1, 4), 8: (2, 1),
+        9: (2, 1), 10: (1, 4), 11: (2, 1), 12: (0, None), 13: (4, 1),
+    }
 
 
 def test_tiered_lookup(spark):
