@@ -4,20 +4,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Inputs smaller than this are cheaper to process in the tasks that read
+# them than to redistribute.
+SPREAD_MIN_BYTES = 1 << 20
+
+
+def _input_bytes(df: DataFrame) -> int:
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in df.inputFiles():
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
+
 
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin repartition an input that has fewer splits than the cluster has cores.
 
-    A small file written as one row group is read by one task, and every
-    narrow step after the scan (parsing, filters, broadcast joins, partial
+    A file written as one row group is read by one task, and every narrow
+    step after the scan (parsing, filters, broadcast joins, partial
     aggregates) would stay in that task. Large inputs already arrive in many
-    splits and are left alone. Column pruning still reaches the scan, so only
-    the columns a query uses are redistributed.
+    splits and are left alone, as are inputs under ``SPREAD_MIN_BYTES``.
+    Column pruning still reaches the scan, so only the columns a query uses
+    are redistributed.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores or _input_bytes(df) < SPREAD_MIN_BYTES:
+        return df
+    return df.repartition(cores)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
