@@ -15,7 +15,7 @@ IMPORT_LINES = [
     (7, "Oslo", "NO"),
     (8, " ", "XX"),
     (9, None, "AA"),
-    (10, "　Bergen \t", "\x1cNO\x1f"),
+    (10, "\u3000Bergen\xa0\t", "\x1cNO\x1f"),
 ]
 
 
