@@ -40,18 +40,22 @@ def timeline(
     evictions: bool = False,
     history_seconds: int | None = None,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    resolved_all: DataFrame | None = None,
 ) -> DataFrame:
     """Cache timeline of the resolved requests of a log (see ``cache_timeline``).
 
     Chunks and their bounds come from the raw log, which needs no lookup
     join; the resolved requests, read by two branches of the timeline plan,
     are written once as a table under the shared checkpoint folder.
+    ``resolved_all`` may pass a resolution of the log made (and staged)
+    earlier, so a caller that also needs unresolved requests resolves once.
     """
     buckets = chunk_buckets(requests, chunk_rows)
-    resolved = stage_table(
-        resolved_requests(requests, directory).select("seq", "ts", "city", "cache_key", "country_code", "latency_ms"),
-        "resolved-requests",
-    )
+    cols = ["seq", "ts", "city", "cache_key", "country_code", "latency_ms"]
+    if resolved_all is not None:
+        resolved = resolved_all.where(F.col("matches") > 0).select(*cols)
+    else:
+        resolved = stage_table(resolved_requests(requests, directory).select(*cols), "resolved-requests")
     return cache_timeline(
         resolved, buckets, policy, history_seconds=history_seconds, evictions=evictions, log=requests.select("seq", "ts")
     )
@@ -169,9 +173,12 @@ def key_hit_rates(tl: DataFrame) -> DataFrame:
     )
 
 
-def lookup_daily_outcomes(requests: DataFrame, directory: DataFrame, tl: DataFrame) -> DataFrame:
-    """Requests, resolved, not found and hits per calendar day of request time."""
-    counts = resolve(requests, directory).groupBy(F.to_date("ts").alias("day")).agg(
+def lookup_daily_outcomes(resolved_all: DataFrame, tl: DataFrame) -> DataFrame:
+    """Requests, resolved, not found and hits per calendar day of request time.
+
+    ``resolved_all`` is every request with its match count (see ``resolve``).
+    """
+    counts = resolved_all.groupBy(F.to_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("matches") > 0).cast("bigint").alias("resolved"),
         F.count_if(F.col("matches") == 0).cast("bigint").alias("unresolved"),

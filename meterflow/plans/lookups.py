@@ -12,6 +12,7 @@ from meterflow.operators import access as ac
 from meterflow.operators import lookup as lk
 from meterflow.operators.cache import CachePolicy
 from meterflow.plans.tables import read_table
+from meterflow.session import stage_table
 
 
 def _log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -91,7 +92,11 @@ def key_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_daily_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     requests, cities = _log(spark, data_dir)
-    return ac.lookup_daily_outcomes(requests, cities, ac.timeline(requests, cities))
+    resolved_all = stage_table(
+        lk.resolve(requests, cities).select("seq", "ts", "city", "cache_key", "matches", "country_code", "latency_ms"),
+        "resolved-all",
+    )
+    return ac.lookup_daily_outcomes(resolved_all, ac.timeline(requests, cities, resolved_all=resolved_all))
 
 
 def top_requested_keys(spark: SparkSession, data_dir: str) -> DataFrame:
