@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from meterflow.llm.decontamination import benchmark_overlaps
 from meterflow.llm.language import identify_language, learn_languages
 from meterflow.llm.mixing import mix_sources
+from meterflow.llm.pii import SEEDS, find_personal_data
 from meterflow.llm.quality import resample
+from meterflow.llm.scoring import learn, score_texts
 from meterflow.llm.simhash import near_duplicates
 from meterflow.llm.urls import judge_urls
 
@@ -55,3 +57,25 @@ def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log weight towards documents labelled good and harmless, and whether it is selected."""
     good = table(spark, folder, "labels").where("quality = 1 and toxic = 0")
     return resample(table(spark, folder, "documents").select("doc_id", "text"), good).drop("text")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document has personal data: counts and a digest of exact matches, and all spans."""
+    found = find_personal_data(table(spark, folder, "documents").select("doc_id", "text"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("seed_spans", lambda s: s["kind"] == kind)).cast("long")
+    counts = {f"n_{kind}": count(kind) for kind in SEEDS}
+    digests = {"base_sha256": F.sha2(listed(F.col("seed_spans")), 256), "spans": listed(F.col("spans"))}
+    return found.select("doc_id", *(c.alias(name) for name, c in (counts | digests).items()))
+
+
+def model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of every document; a seventh of the documents is held out from learning."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    docs = table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    model = learn(docs.where("not held_out"))
+    keys = docs.select("doc_id", "held_out", F.md5(F.coalesce("text", F.lit(""))).alias("text_md5"))
+    scores = score_texts(docs, model).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+    return keys.join(scores, "text_md5").select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

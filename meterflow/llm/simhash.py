@@ -132,7 +132,9 @@ def near_links(prints: DataFrame, distance: int = 3) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, key: str = "doc_id") -> DataFrame:
-    """Add ``fingerprint`` (long) and ``component_id``, the least ``key`` reachable over near fingerprints.
+    """Add ``fingerprint`` (long), ``component_id``, the least ``key`` reachable over near fingerprints, and ``component``.
+
+    ``component`` is the group's least fingerprint, which tells groups apart even where keys repeat.
 
     Equal fingerprints are one node, so thousands of copies cost as much as one. Texts without words
     share fingerprint 0 and are linked like any other. A null key never names a component unless all its
@@ -143,9 +145,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, key: s
     roots = components(near_links(prints.select("fingerprint"), distance))
     rooted = prints.join(roots, F.col("fingerprint") == F.col("node"), "left").withColumn("root", F.coalesce("root", "fingerprint"))
     names = rooted.groupBy("root").agg(F.min("least").alias("_component"))
-    named = rooted.select(F.col("fingerprint").alias("_print"), "root").join(names, "root").select("_print", "_component")
+    named = rooted.select(F.col("fingerprint").alias("_print"), "root").join(names, "root").withColumnRenamed("root", "_root")
     return (
         docs.join(named, F.col("fingerprint") == F.col("_print"), "left")
-        .withColumn("component_id", F.col("_component"))
-        .drop("_print", "_component")
+        .withColumns({"component_id": F.col("_component"), "component": F.col("_root")})
+        .drop("_print", "_component", "_root")
     )

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: A table of at most this many narrow rows (some 30 MB) may be broadcast.
@@ -11,16 +13,22 @@ BROADCAST_ROWS = 1_000_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def settle(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it in the shared checkpoint folder, which all executors reach.
+def shared_folder(spark: SparkSession) -> str:
+    """A folder that all executors reach: ``spark.checkpoint.dir``, or one in the warehouse where that is unset."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (folder or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints").rstrip("/")
+
 
-    The folder is ``spark.checkpoint.dir``; where that is unset, one below the warehouse.
-    """
-    spark = df.sparkSession
-    context = spark.sparkContext
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """The path of a new folder in the shared one."""
+    return f"{shared_folder(spark)}/{name}-{uuid4().hex}"
+
+
+def settle(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the shared folder, so that a lost executor costs no earlier work."""
+    context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        context.setCheckpointDir(folder or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
+        context.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint()
 
 
