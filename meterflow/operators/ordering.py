@@ -4,8 +4,8 @@ A window with no ``partitionBy`` moves every row into one task. Instead rows
 are split into buckets that are contiguous ranges of the order column, each
 bucket is numbered by its own partitioned window, and a prefix sum over the
 small table of bucket totals (one row per bucket) gives each bucket its
-offset. The offsets table is broadcast back; its size is the bucket count,
-which the caller bounds through the bucket width.
+offset. The offsets table is broadcast back; it has one row per bucket, at
+most ``MAX_BUCKETS``.
 """
 
 from __future__ import annotations
@@ -18,19 +18,31 @@ from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_ROWS = 1_000_000
 # Upper bound on buckets, so the offsets table stays small enough to broadcast.
-MAX_BUCKETS = 200_000
+MAX_BUCKETS = 20_000
 
 
 @dataclass(frozen=True)
 class RangeBuckets:
-    """Equal-width ranges of an integer order column."""
+    """Ranges of a whole-number order column that hold about as many rows each.
 
-    low: int
-    width: int
+    ``starts`` are the ranges' first values, in order, without the first range's.
+    """
+
+    starts: tuple[int, ...]
     count: int
 
     def bucket(self, col: Column) -> Column:
-        return F.floor((col - F.lit(self.low)) / F.lit(self.width)).cast("long")
+        """The number of ``starts`` not above ``col``, by binary search."""
+        n = len(self.starts)
+        if not n:
+            return F.lit(0).cast("long")
+        # Parsed from one literal: the plan stays short however many ranges there are.
+        starts = F.split(F.lit(",".join(map(str, self.starts))), ",").cast("array<bigint>")
+        steps = F.lit([1 << b for b in reversed(range(n.bit_length()))]).cast("array<int>")
+        found = F.aggregate(
+            steps, F.lit(0), lambda at, step: F.when((at + step <= n) & (F.get(starts, at + step - 1) <= col), at + step).otherwise(at)
+        )
+        return found.cast("long")
 
 
 def range_buckets(
@@ -38,19 +50,19 @@ def range_buckets(
 ) -> RangeBuckets:
     """Bucket ranges of ``col`` holding about ``target_rows`` rows each.
 
-    ``min_buckets`` asks for at least that many buckets (to occupy every
-    core) as long as each keeps ``min_rows`` rows. One aggregate (min, max,
-    count) over a single column; the three numbers are the only values
-    brought to the driver.
+    The ranges are cut at quantiles, so gaps and outliers in ``col`` don't
+    matter; rows with equal values share a bucket. ``min_buckets`` asks for at
+    least that many buckets (to occupy every core) as long as each keeps
+    ``min_rows`` rows. Only the quantiles are brought to the driver.
     """
-    row = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi"), F.count(col).alias("n")).first()
-    if row["n"] == 0 or row["lo"] is None:
-        return RangeBuckets(0, 1, 0)
-    lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
+    n = df.agg(F.count(col)).first()[0]
     wanted = max(math.ceil(n / max(1, target_rows)), min(min_buckets, n // max(1, min_rows)))
-    buckets = min(MAX_BUCKETS, max(1, wanted))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    return RangeBuckets(lo, width, n)
+    buckets = min(MAX_BUCKETS, wanted)
+    if buckets < 2:
+        return RangeBuckets((), n)
+    shares = F.transform(F.sequence(F.lit(1), F.lit(buckets - 1)), lambda i: i / F.lit(float(buckets)))
+    cuts = df.agg(F.percentile_approx(F.col(col).cast("long"), shares, F.lit(max(10_000, 10 * buckets)))).first()[0]
+    return RangeBuckets(tuple(sorted({c + 1 for c in cuts})), n)
 
 
 def exclusive_prefix(totals: DataFrame, order_cols: list[str], sum_cols: list[str]) -> DataFrame:
