@@ -55,14 +55,29 @@ def _pairs(tokens: np.ndarray) -> np.ndarray:
     return mix(np.append(END, tokens[:-1]) * np.uint64(3) + tokens)
 
 
-def _counter(keys: Callable[[np.ndarray], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Counts keys within each batch, so that a frequent one is shuffled once for each."""
+def _count(batch: pa.RecordBatch, keys: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys of a batch and how often each occurs."""
+    return np.unique(np.concatenate([keys(_tokens(part)[0]) for part in slice_texts(batch.column("text"))]), return_counts=True)
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words, n = _count(batch, lambda tokens: tokens)
+        yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
+
+
+def _count_pairs(blocks: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """One row for each batch and block, with all its pairs, so that few rows are shuffled."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [keys(_tokens(part)[0]) for part in slice_texts(batch.column("text"))]
-            found, n = np.unique(np.concatenate(parts), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["key", "n"])
+            pairs, n = _count(batch, _pairs)
+            block = (pairs % np.uint64(blocks)).astype(np.int64)
+            order = np.argsort(block, kind="stable")
+            held, starts = np.unique(block[order], return_index=True)
+            edges = pa.array(np.append(starts, len(pairs)), pa.int32())
+            lists = (pa.ListArray.from_arrays(edges, pa.array(x[order])) for x in (pairs.view(np.int64), n.astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([pa.array(held), *lists], ["block", "pairs", "n"])
 
     return count
 
@@ -77,8 +92,8 @@ def _places(pairs: np.ndarray, level: np.ndarray | int, sizes: np.ndarray | int)
 
 def _build_filter(rows: pd.DataFrame) -> pd.DataFrame:
     """A Bloom filter that holds each pair under the levels 1 to 1 + log2(count)."""
-    pairs, owner = np.unique(rows["key"].to_numpy().view(np.uint64), return_inverse=True)
-    levels = 1 + np.floor(np.log2(np.bincount(owner, rows["n"]))).astype(np.int64)
+    pairs, owner = np.unique(np.concatenate(rows["pairs"].to_list()).view(np.uint64), return_inverse=True)
+    levels = 1 + np.floor(np.log2(np.bincount(owner, np.concatenate(rows["n"].to_list())))).astype(np.int64)
     bits = np.zeros(BITS * int(levels.sum()), bool)
     for level in range(1, levels.max() + 1):
         for place in _places(pairs[levels >= level], level, len(bits)):
@@ -93,8 +108,7 @@ def learn(docs: DataFrame) -> Model:
     gives a model that knows no word.
     """
     texts = docs.select("text")
-    words = texts.mapInArrow(_counter(lambda tokens: tokens), "key long, n long").groupBy(F.col("key").alias("word")).agg(F.sum("n").alias("n"))
-    words = settle(words)
+    words = settle(texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     tokens, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     least, room = 0, FREQUENT_WORDS
     for level, n in sorted(words.groupBy(F.floor(F.log2("n"))).count().collect(), reverse=True):
@@ -106,7 +120,7 @@ def learn(docs: DataFrame) -> Model:
     keys = frequent.column("word").to_numpy().view(np.uint64)
     order = np.argsort(keys)
     blocks = max(1, math.ceil(tokens / BLOCK_TOKENS))
-    pairs = texts.mapInArrow(_counter(_pairs), "key long, n long").withColumn("block", F.pmod("key", F.lit(blocks)))
+    pairs = texts.mapInArrow(_count_pairs(blocks), "block long, pairs array<long>, n array<int>")
     filters = settle(pairs.groupBy("block").applyInPandas(_build_filter, "block long, bits binary"))
     return Model(words, tokens, types, keys[order], frequent.column("n").to_numpy()[order], filters, blocks)
 
@@ -126,7 +140,7 @@ def _scorer(shared: Broadcast, first_part: bool) -> Callable[[Iterator[pa.Record
                 typical = np.where(known, n, m["rare"])  # words that are not frequent count as one class
                 own = (typical + 1) / m["mass"]
                 pairs = _pairs(tokens)
-                block = (pairs.view(np.int64) % m["blocks"]).astype(np.int64)
+                block = (pairs % np.uint64(m["blocks"])).astype(np.int64)
                 seen = np.zeros(len(tokens))
                 at = np.flatnonzero(m["sizes"][block] > 0)
                 mine = at
