@@ -60,7 +60,7 @@ def range_buckets(
     buckets = min(MAX_BUCKETS, wanted)
     if buckets < 2:
         return RangeBuckets((), n)
-    shares = F.transform(F.sequence(F.lit(1), F.lit(buckets - 1)), lambda i: i / F.lit(float(buckets)))
+    shares = F.split(F.lit(",".join(str(i / buckets) for i in range(1, buckets))), ",").cast("array<double>")
     cuts = df.agg(F.percentile_approx(F.col(col).cast("long"), shares, F.lit(max(10_000, 10 * buckets)))).first()[0]
     return RangeBuckets(tuple(sorted({c + 1 for c in cuts})), n)
 
