@@ -14,7 +14,7 @@ from meterflow.llm.language import UNKNOWN, identify_language, learn_languages
 from meterflow.llm.mixing import mix_sources
 from meterflow.llm.pii import find_personal_data, redact
 from meterflow.llm.simhash import near_duplicates
-from meterflow.llm.support import scratch_folder
+from meterflow.session import work_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``; each stage's result is written and read back as the next one's input."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    folder = scratch_folder(spark, "corpus")
+    folder = work_dir(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
         stage(spark, docs, sf_dir).write.parquet(path)

@@ -11,8 +11,9 @@ from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.support import WORD, settle
+from meterflow.llm.support import WORD
 from meterflow.llm.words import Words, mix, slice_texts, split_words
+from meterflow.session import settle
 
 #: Word positions that a seed compares. Any 10 words with 2 changed, 9 or 8 with 1, contain a hit of one of them.
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 5, 6), (0, 1, 4, 6, 7))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.support import settle
+from meterflow.session import settle
+
 
 
 def components(links: DataFrame) -> DataFrame:

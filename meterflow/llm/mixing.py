@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.llm.support import WORD, settle, small
+from meterflow.llm.support import WORD, small
 from meterflow.llm.thresholds import thresholds
+from meterflow.session import settle
 
 
 def word_count(text: str = "text") -> Column:

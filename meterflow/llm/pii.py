@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.support import settle, small
+from meterflow.llm.support import small
+from meterflow.session import settle
 
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 #: Exact patterns, in the order in which kinds are listed. Each starts only where a run of its characters
@@ -20,8 +21,8 @@ SEEDS = {
 LOOSE = {
     "email": r"(?<!\S)[^\s@]++@[^\s@]++",
     "ip": r"(?<![\w:.])(?:[0-9A-Fa-f]{0,4}:){2,7}+[0-9A-Fa-f]{1,4}(?![\w:])",
-    "card": r"(?<![\w+])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){13,18}+(?![ -]?\w)",
-    "phone": r"(?<![\w+.-])\(?[0-9](?:[ ().-]{0,2}+[0-9]){6,12}+(?![ ().-]*+\w)",
+    "card": r"(?<![\w+])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){13,18}+(?![ -]?[0-9]|\w)",
+    "phone": r"(?<![\w+.-])\(?[0-9](?:[ ().-]{0,2}+[0-9]){6,12}+(?![ ().-]*+[0-9]|\w)",
 }
 #: What a text must contain for the kind to occur.
 _HINTS = {"email": "@", "ip": "[0-9]", "card": "[0-9]", "phone": "[0-9]"}

@@ -7,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.support import settle
 from meterflow.llm.thresholds import thresholds
 from meterflow.llm.words import mix, runs, slice_texts, split_words
+from meterflow.session import settle
 
 #: Words and pairs of words are hashed to so many buckets.
 BUCKETS = 10_000

@@ -14,8 +14,8 @@ from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.support import settle
 from meterflow.llm.words import mix, slice_texts, split_words
+from meterflow.session import settle
 
 #: Stands for the end of a text, before and after its words.
 END = np.uint64(0x5EED0FE4D)

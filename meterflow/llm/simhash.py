@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.llm.graph import components
-from meterflow.llm.support import settle
 from meterflow.llm.words import Words, runs, slice_texts, split_words
+from meterflow.session import settle
 
 BITS = 64
 SEED = 42

@@ -7,7 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.support import settle
+from meterflow.session import settle
+
 
 #: Common words of English, German, French and Spanish. A signature starts at each of them.
 ANCHORS = """

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.llm.support import settle, small
+from meterflow.llm.support import small
+from meterflow.session import settle
 
 #: Keys are whole numbers from 0 to 2**63 - 1; each histogram splits a range of them 4096 ways.
 KEY_BITS = 63
