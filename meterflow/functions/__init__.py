@@ -1,7 +1,7 @@
 """Column expressions used across the operators (all JVM-side built-ins)."""
 
 from meterflow.functions.money import minor_to_toman, round_money
-from meterflow.functions.patterns import like_pattern, literal_prefix, literal_suffix, is_pattern
+from meterflow.functions.patterns import is_pattern, like_pattern, literal_runs
 from meterflow.functions.rounding import percentage_half_even, round_half_even
 from meterflow.functions.text import cache_key, strip_unicode_space
 from meterflow.functions.timefmt import format_day, format_quarter, parse_record_time
@@ -12,8 +12,7 @@ __all__ = [
     "format_quarter",
     "is_pattern",
     "like_pattern",
-    "literal_prefix",
-    "literal_suffix",
+    "literal_runs",
     "minor_to_toman",
     "parse_record_time",
     "percentage_half_even",

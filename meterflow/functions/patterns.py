@@ -14,15 +14,10 @@ from pyspark.sql import functions as F
 ESCAPE = "\\"
 # Any character that makes a request a pattern rather than a plain name.
 PATTERN_CHARS = r"[%_\\]"
-# An odd run of backslashes at the very end: a dangling escape.
-_DANGLING = r"(^|[^\\])(\\\\)*\\\z"
 # Escaped special characters are kept, an escape before anything else is dropped.
 _ESCAPES = r"(?s)(\\[%_\\])|\\(.)"
-# Literal characters (plain or escaped) before the first wildcard.
-_LEADING_LITERALS = r"(?s)^((?:[^%_\\]|\\.)*)"
-# Whole tokens are skipped from the start so the tail never begins inside an
-# escape pair; then the longest run of literal tokens up to the end is taken.
-_TRAILING_LITERALS = r"(?s)^(?:[^\\]|\\.)*?((?:[^%_\\]|\\.)*)\z"
+# Noncharacters that stand for the literal backslash, % and _ while a pattern is split at its wildcards.
+_LITERALS = {"\\": "\ufdd0", "%": "\ufdd1", "_": "\ufdd2"}
 
 
 def is_pattern(city: Column) -> Column:
@@ -32,22 +27,19 @@ def is_pattern(city: Column) -> Column:
 
 def like_pattern(city: Column) -> Column:
     """Spark LIKE pattern (escape ``\\``) for a request, null when it can match nothing."""
-    return F.when(~city.rlike(_DANGLING), F.regexp_replace(city, _ESCAPES, "$1$2"))
+    dangling = F.regexp_replace(city, r"(?s)\\.", "").endswith(ESCAPE)
+    return F.when(~dangling, F.regexp_replace(city, _ESCAPES, "$1$2"))
 
 
-def _unescape(col: Column) -> Column:
-    return F.regexp_replace(col, r"(?s)\\(.)", "$1")
+def literal_runs(pattern: Column) -> Column:
+    """The characters between a pattern's wildcards, escapes resolved, in order; runs may be empty.
 
-
-def literal_prefix(pattern: Column) -> Column:
-    """Characters every match must start with (escapes resolved)."""
-    return _unescape(F.regexp_extract(pattern, _LEADING_LITERALS, 1))
-
-
-def literal_suffix(pattern: Column) -> Column:
-    """Characters every match must end with (escapes resolved).
-
-    Only meaningful for patterns produced by :func:`like_pattern`, where every
-    remaining backslash escapes a special character.
+    Every match starts with the first run, ends with the last and contains the
+    others. For patterns produced by :func:`like_pattern`. Each step is a plain
+    scan, so patterns may have any length.
     """
-    return _unescape(F.regexp_extract(pattern, _TRAILING_LITERALS, 1))
+    for literal, stand_in in _LITERALS.items():
+        pattern = F.replace(pattern, F.lit(ESCAPE + literal), F.lit(stand_in))
+    return F.transform(
+        F.split(pattern, "[%_]"), lambda run: F.translate(run, "".join(_LITERALS.values()), "".join(_LITERALS))
+    )

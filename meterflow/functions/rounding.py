@@ -14,8 +14,12 @@ def round_half_even(value: Column, places: int = 2) -> Column:
 def percentage_half_even(part: Column, whole: Column, places: int = 2) -> Column:
     """100 * part / whole, rounded half to even from the exact counts.
 
-    Decimal division keeps the quotient exact to well beyond ``places`` digits,
-    so a true tie such as 1 in 32 (3.125) rounds to 3.12. Null when whole is 0.
+    Whole-number division leaves nothing to round twice: a true tie such as
+    1 in 32 (3.125) gives 3.12. Null when whole is 0.
     """
-    ratio = (part.cast("decimal(38,0)") * F.lit(100)) / whole.cast("decimal(38,0)")
-    return F.when(whole > 0, F.bround(ratio, places).cast("double"))
+    scale = 10**places
+    scaled, whole = part.cast("decimal(20,0)") * F.lit(100 * scale), whole.cast("decimal(20,0)")
+    rest = scaled % whole
+    quotient = ((scaled - rest) / whole).cast("long")
+    up = (rest * 2 > whole) | ((rest * 2 == whole) & (quotient % 2 == 1))
+    return F.when(whole > 0, (quotient + up.cast("long")) / F.lit(float(scale)))

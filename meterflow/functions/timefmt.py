@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exact shape of an event time: yyyy/MM/dd HH:mm:ss with ASCII digits only.
-RECORD_TIME_SHAPE = r"^\d{4}/\d{2}/\d{2} \d{2}:\d{2}:\d{2}\z"
+RECORD_TIME_SHAPE = r"^\d{4}/\d{2}/\d{2} \d{2}:\d{2}:[0-5]\d\z"
 
 # Report labels: days as yyyy/MM/dd, 15-minute windows time first.
 DAY_LABEL = "yyyy/MM/dd"

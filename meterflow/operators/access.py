@@ -22,7 +22,7 @@ from meterflow.operators.cache import (
     status,
 )
 from meterflow.operators.lookup import resolve, resolved_requests
-from meterflow.session import stage_table
+from meterflow.session import settle
 
 QUARTER = "15 minutes"
 HOT_SET_SIZE = 10
@@ -55,7 +55,7 @@ def timeline(
     if resolved_all is not None:
         resolved = resolved_all.where(F.col("matches") > 0).select(*cols)
     else:
-        resolved = stage_table(resolved_requests(requests, directory).select(*cols), "resolved-requests")
+        resolved = settle(resolved_requests(requests, directory).select(*cols))
     return cache_timeline(
         resolved, buckets, policy, history_seconds=history_seconds, evictions=evictions, log=requests.select("seq", "ts")
     )
@@ -181,7 +181,7 @@ def lookup_daily_outcomes(resolved_all: DataFrame, tl: DataFrame) -> DataFrame:
     counts = resolved_all.groupBy(F.to_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("matches") > 0).cast("bigint").alias("resolved"),
-        F.count_if(F.col("matches") == 0).cast("bigint").alias("unresolved"),
+        F.count_if(F.col("matches") == 0).cast("bigint").alias(),
     )
     hits = tl.groupBy(F.to_date("ts").alias("day")).agg(F.count_if("hit").cast("bigint").alias("hits"))
     return counts.join(hits, "day", "left").select(
@@ -265,14 +265,16 @@ def hot_keys_at_time(requests: DataFrame, directory: DataFrame, policy: CachePol
 def hot_keys_hourly(requests: DataFrame, directory: DataFrame, policy: CachePolicy = CachePolicy(), n: int = HOT_SET_SIZE) -> DataFrame:
     """Cache content at the end of every hour: up to ``n`` live keys per hour.
 
-    Only requests in the last TTL of an hour can be live at its end, so the
-    rest are filtered before grouping; the per-hour top-n is a window limit,
+    A request counts for each hour that ends while its entry lives; requests
+    that see no hour end are filtered before grouping; the per-hour top-n is a window limit,
     which Spark evaluates partially before its shuffle.
     """
     hour = F.date_trunc("hour", "ts").cast("timestamp_ntz")
-    resolved = resolved_requests(requests, directory).withColumn("hour_start", hour)
+    ttl = F.expr(f"INTERVAL {policy.ttl_seconds} SECONDS")
+    hours = F.sequence(hour, F.greatest(hour, F.col("ts") + ttl - F.expr("INTERVAL 1 HOUR")), F.expr("INTERVAL 1 HOUR"))
+    resolved = resolved_requests(requests, directory).withColumn("hour_start", F.explode(hours))
     end = F.col("hour_start") + F.expr("INTERVAL 1 HOUR")
-    live = resolved.where(F.col("ts") > end - F.expr(f"INTERVAL {policy.ttl_seconds} SECONDS"))
+    live = resolved.where(F.col("ts") > end - ttl)
     last = _last_use(live, ["hour_start", "cache_key"])
     w = Window.partitionBy("hour_start").orderBy(F.desc("last_seq"))
     return (

@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 from meterflow.operators import cache_kernel
 from meterflow.operators.cache_kernel import solve_chunk
 from meterflow.operators.ordering import RangeBuckets, exclusive_prefix, range_buckets
-from meterflow.session import stage_table
+from meterflow.session import settle
 
 # The per-chunk kernel runs in Python workers; shipping its module by value
 # means executors need numpy and pandas, not an installed copy of this package.
@@ -234,7 +234,7 @@ def running_totals(timeline: DataFrame, stage: bool = True) -> DataFrame:
     (pass ``stage=False`` for a timeline that is already persisted).
     """
     if stage:
-        timeline = stage_table(timeline, "cache-timeline")
+        timeline = settle(timeline)
     totals = timeline.groupBy("chunk").agg(
         F.max("local_requests").alias("req"), F.max("local_hits").alias("hits")
     )

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterflow.functions.strict_json import parse_whole_json
 from meterflow.functions.text import strip_unicode_space
 from meterflow.operators.ordering import RangeBuckets, global_positions, range_buckets
 from meterflow.sources.schemas import IMPORT_CITY, IMPORT_CODE
@@ -108,7 +109,7 @@ def parse_writes(writes: DataFrame) -> DataFrame:
     deliveries of a seq are identical rows and are kept once.
     """
     distinct = writes.dropDuplicates(["seq"])
-    v = F.try_parse_json(F.col("body"))
+    v = parse_whole_json(F.col("body"))
     parsed = distinct.withColumn("_v", v)
     top = F.schema_of_variant(F.col("_v"))
     name_t = _member_type(F.col("_v"), "name")

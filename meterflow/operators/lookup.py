@@ -12,11 +12,9 @@ Plan shape:
   draws a third of all requests is a skewed join partition, which adaptive
   execution splits (``spark.sql.adaptive.skewJoin.enabled``).
 * Patterns are de-duplicated first and each gets one equi-join key: its
-  first or last (up to) three literal characters, a three-character run of
-  literals inside it, or, for a pattern made only of ``%`` and ``_``, the
-  name length it needs (answered from a small table of name lengths). Only
-  patterns whose literal runs are all shorter than three characters (such as
-  ``%a%b%``) are tested against every name.
+  first or last (up to) three literal characters, the first (up to) three
+  characters of a literal run inside it, or, for a pattern made only of ``%`` and ``_``, the
+  name length it needs (answered from a small table of name lengths).
 """
 
 from __future__ import annotations
@@ -26,9 +24,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.functions.patterns import ESCAPE, is_pattern, like_pattern, literal_prefix, literal_suffix
+from meterflow.functions.patterns import ESCAPE, is_pattern, like_pattern, literal_runs
 from meterflow.functions.text import cache_key
-from meterflow.session import stage_table
+from meterflow.session import settle
 
 ANCHOR_CHARS = 3
 _WINNER = "_winner"
@@ -58,22 +56,12 @@ def staged_index(directory: DataFrame) -> DirectoryIndex:
     """:func:`index_directory` written once under the shared checkpoint folder."""
     idx = index_directory(directory)
     return DirectoryIndex(
-        stage_table(idx.keys, "directory-keys"),
-        stage_table(idx.names, "directory-names"),
-        stage_table(idx.name_side, "directory-name-side"),
+        settle(idx.keys),
+        settle(idx.names),
+        settle(idx.name_side),
     )
 
 
-# The first run of at least ANCHOR_CHARS literal tokens (plain or escaped
-# characters); whole tokens are skipped from the start so the run never
-# begins inside an escape pair.
-_INNER_RUN = rf"(?s)^(?:[^\\]|\\.)*?((?:[^%_\\]|\\.){{{ANCHOR_CHARS},}})"
-
-
-def _unescape_literal(col: Column) -> Column:
-    return F.regexp_replace(col, r"(?s)\\(.)", "$1")
-
-
 def _winner_struct() -> Column:
     return F.struct(F.col("id"), F.col("name"), F.col("country_code"))
 
@@ -95,8 +83,9 @@ def _pattern_table(requests: DataFrame) -> DataFrame:
     like = like_pattern(F.col("lpat"))
     return (
         pats.withColumn("like", like)
-        .withColumn("pre", literal_prefix(F.col("like")))
-        .withColumn("suf", literal_suffix(F.col("like")))
+        .withColumn("runs", literal_runs(F.col("like")))
+        .withColumn("pre", F.get("runs", F.lit(0)))
+        .withColumn("suf", F.get("runs", F.size("runs") - 1))
         .withColumn("shape_only", F.col("like").isNotNull() & ~F.col("like").rlike(r"[^%_]"))
     )
 
@@ -107,29 +96,29 @@ def _anchor(pats: DataFrame) -> DataFrame:
     ``p``/``s``: the first or last (up to) three literal characters; ``L``: a
     pattern of ``_`` only, matching names of exactly that length; ``G``: only
     ``_`` and ``%``, matching names at least that long; ``g``: literals only in
-    the middle, keyed by the first three characters of the first literal run
-    of three or more, which every match contains. Patterns whose literal runs
-    are all shorter than that get no key.
+    the middle, keyed by the first (up to) three characters of a longest run,
+    which every match contains.
     """
-    gram = _unescape_literal(F.regexp_extract("like", _INNER_RUN, 1))
+    starts = F.transform("runs", lambda run: F.struct(F.least(F.length(run), F.lit(ANCHOR_CHARS)), F.substring(run, 1, ANCHOR_CHARS).alias("text")))
+    gram = F.array_max(starts)["text"]
     kind = (
         F.when(F.length("pre") > 0, F.lit("p"))
         .when(F.length("suf") > 0, F.lit("s"))
         .when(F.col("shape_only") & ~F.col("like").contains("%"), F.lit("L"))
         .when(F.col("shape_only"), F.lit("G"))
-        .when(F.length(gram) >= ANCHOR_CHARS, F.lit("g"))
+        .when(F.col("like").isNotNull(), F.lit("g"))
     )
     need = F.length(F.regexp_replace("like", "%", ""))
     k = (
         F.when(kind == "p", F.least(F.length("pre"), F.lit(ANCHOR_CHARS)))
         .when(kind == "s", F.least(F.length("suf"), F.lit(ANCHOR_CHARS)))
-        .when(kind == "g", F.lit(ANCHOR_CHARS))
+        .when(kind == "g", F.length(gram))
         .otherwise(need)
     )
     key = (
         F.when(kind == "p", F.substring("pre", 1, ANCHOR_CHARS))
         .when(kind == "s", F.expr(f"substring(suf, -least(length(suf), {ANCHOR_CHARS}))"))
-        .when(kind == "g", F.substring(gram, 1, ANCHOR_CHARS))
+        .when(kind == "g", gram)
         .otherwise(F.lit(""))
     )
     return pats.withColumn("a_kind", kind).withColumn("a_k", k).withColumn("a_key", key)
@@ -137,8 +126,8 @@ def _anchor(pats: DataFrame) -> DataFrame:
 
 def _name_side(names: DataFrame) -> DataFrame:
     """Everything a pattern key can meet: each name under its prefixes and
-    suffixes of 1 to ANCHOR_CHARS characters and under each distinct
-    ANCHOR_CHARS-character run inside it (one name per row, checked with LIKE
+    suffixes of 1 to ANCHOR_CHARS characters and under each distinct run of
+    as many characters inside it (one name per row, checked with LIKE
     after the join), plus per-length summaries for the ``L`` and ``G`` keys (a
     count and the lowest-id row, no check needed)."""
     entries = []
@@ -150,16 +139,11 @@ def _name_side(names: DataFrame) -> DataFrame:
         F.explode(F.array_compact(F.array(*entries))).alias("a"), "lname", F.lit(1).cast("long").alias("_n"),
         _winner_struct().alias("_w"),
     ).select("a.a_kind", "a.a_k", "a.a_key", "lname", "_n", "_w")
-    # Every distinct run of ANCHOR_CHARS characters inside a name, once per name.
-    grams = F.array_distinct(
-        F.transform(
-            F.sequence(F.lit(1), F.greatest(F.length("lname") - ANCHOR_CHARS + 1, F.lit(1))),
-            lambda i: F.substring("lname", i, ANCHOR_CHARS),
-        )
-    )
-    inner = names.where(F.length("lname") >= ANCHOR_CHARS).select(
-        F.lit("g").alias("a_kind"), F.lit(ANCHOR_CHARS).alias("a_k"), F.explode(grams).alias("a_key"), "lname",
-        F.lit(1).cast("long").alias("_n"), _winner_struct().alias("_w"),
+    # Every distinct run of 1 to ANCHOR_CHARS characters inside a name, once per name.
+    starts = F.sequence(F.lit(1), F.length("lname"))
+    grams = F.array_distinct(F.flatten(F.transform(starts, lambda i: F.array(*(F.substring("lname", i, F.lit(k)) for k in range(1, ANCHOR_CHARS + 1))))))
+    inner = names.where(F.length("lname") > 0).select(F.explode(grams).alias("a_key"), "lname", _winner_struct().alias("_w")).select(
+        F.lit("g").alias("a_kind"), F.length("a_key").alias("a_k"), "a_key", "lname", F.lit(1).cast("long").alias("_n"), "_w",
     )
     lengths = names.groupBy(F.length("lname").alias("_len")).agg(F.count(F.lit(1)).alias("_n"), F.min(_winner_struct()).alias("_w"))
     exact = lengths.select(
@@ -178,30 +162,18 @@ def _name_side(names: DataFrame) -> DataFrame:
 def pattern_matches(requests: DataFrame, directory: DataFrame, index: DirectoryIndex | None = None) -> DataFrame:
     """Per distinct lower-cased pattern with at least one match: ``lpat, matches, _winner``.
 
-    Keyed patterns take one equi-join against :func:`_name_side`; only
-    patterns whose literal runs are all shorter than ANCHOR_CHARS (such as
-    ``%a%b%``) are tested against every name.
+    All patterns take one equi-join against :func:`_name_side`.
     """
     idx = index or index_directory(directory)
     pats = _anchor(_pattern_table(requests)).where(F.col("like").isNotNull())
-    names = idx.names
     matched = F.expr(f"like(lname, like, '{ESCAPE}{ESCAPE}')")
-    keyed = (
-        pats.where(F.col("a_kind").isNotNull())
-        .select("lpat", "like", "a_kind", "a_k", "a_key")
+    return (
+        pats.select("lpat", "like", "a_kind", "a_k", "a_key")
         .join(idx.name_side, ["a_kind", "a_k", "a_key"])
         .where(F.col("lname").isNull() | matched)
         .groupBy("lpat")
-        .agg(F.sum("_n").alias("matches"), F.min("_w").alias(_WINNER))
-    )
-    inner = (
-        pats.where(F.col("a_kind").isNull())
-        .select("lpat", "like")
-        .join(names, matched)
-        .groupBy("lpat")
-        .agg(F.count(F.lit(1)).alias("matches"), F.min(_winner_struct()).alias(_WINNER))
+        .agg(F.sum("_n").cast("bigint").alias("matches"), F.min("_w").alias(_WINNER))
     )
-    return keyed.unionByName(inner).select("lpat", F.col("matches").cast("bigint").alias("matches"), _WINNER)
 
 
 def resolve(requests: DataFrame, directory: DataFrame, index: DirectoryIndex | None = None) -> DataFrame:

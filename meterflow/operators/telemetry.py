@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.functions.strict_json import parse_whole_json
 from meterflow.operators.access import latency_quantiles
 
 QUARTER = "15 minutes"
@@ -38,7 +39,7 @@ def classify_messages(topic: DataFrame) -> DataFrame:
         .when(~F.coalesce(rt_t.rlike(_NUMBER_TYPE), F.lit(False)), F.lit("bad response_time_ms"))
         .when(~F.coalesce(pct_t.rlike(_NUMBER_TYPE), F.lit(False)), F.lit("bad cache_hit_percentage"))
     )
-    return distinct.withColumn("_v", F.try_parse_json("value")).select(
+    return distinct.withColumn("_v", parse_whole_json(F.col("value"))).select(
         "topic",
         F.col("partition").cast("int").alias("partition"),
         F.col("offset").cast("bigint").alias("offset"),

@@ -12,6 +12,7 @@ is returned and printed.
 from __future__ import annotations
 
 import argparse
+import json
 
 from pyspark.sql import Row, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +24,8 @@ from meterflow.sources.directory import read_directory, write_directory
 from meterflow.sources.imports import read_import_csv
 
 
-def run_import(spark: SparkSession, import_file: str, directory_path: str, out_path: str) -> Row:
-    lines = read_import_csv(spark, import_file).withColumnRenamed("row_number", "line_no")
+def run_import(spark: SparkSession, import_file: str, directory_path: str, out_path: str, multi_line: bool = False) -> Row:
+    lines = read_import_csv(spark, import_file, multi_line=multi_line).withColumnRenamed("row_number", "line_no")
     directory = read_directory(spark, directory_path)
     writes = dr.import_as_writes(dr.clean_import(lines))
     buckets = range_buckets(lines.select(F.col("line_no").alias("seq")), "seq")
@@ -38,10 +39,11 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--import-file", required=True)
     ap.add_argument("--directory", required=True, help="current directory snapshot (absent: start empty)")
     ap.add_argument("--out", required=True, help="where the new snapshot is written")
+    ap.add_argument("--multi-line", action="store_true", help="accept line breaks in quoted cells (the file is then one split)")
     args = ap.parse_args(argv)
     spark = build_session("city-import")
-    tally = run_import(spark, args.import_file, args.directory, args.out)
-    print(f"Import completed. Success: {tally.success_count}, Skipped: {tally.skipped_count}, Errors: {tally.error_count}")
+    tally = run_import(spark, args.import_file, args.directory, args.out, args.multi_line)
+    print(json.dumps(tally.asDict()))
 
 
 if __name__ == "__main__":

@@ -17,16 +17,15 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.operators import directory as dr
-from meterflow.session import build_session
+from meterflow.session import build_session, settle
 from meterflow.sources.directory import read_directory, write_directory
 from meterflow.sources.reports import write_quarantine
 
 
-def run_upsert(spark: SparkSession, writes_path: str, directory_path: str, out_path: str, rejects_path: str | None = None) -> None:
+def run_upsert(spark: SparkSession, writes_path: str, directory_path: str, out_path: str, rejects_path: str) -> None:
     writes = spark.read.parquet(writes_path)
-    parsed = dr.parse_writes(writes)
-    if rejects_path:
-        write_quarantine(parsed.where(F.col("reason").isNotNull()).select("seq", "received_at", "body", "reason"), rejects_path)
+    parsed = settle(dr.parse_writes(writes))
+    write_quarantine(parsed.where(F.col("reason").isNotNull()).select("seq", "received_at", "body", "reason"), rejects_path)
     valid = parsed.where(F.col("reason").isNull()).select("seq", "received_at", "name", "country_code")
     directory = read_directory(spark, directory_path)
     new = dr.upsert(directory, dr.latest_writes(valid), dr.write_buckets(writes))
@@ -38,7 +37,7 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--writes", required=True, help="Parquet of raw writes: seq, received_at, body")
     ap.add_argument("--directory", required=True)
     ap.add_argument("--out", required=True)
-    ap.add_argument("--rejects")
+    ap.add_argument("--rejects", required=True, help="folder receiving bodies that fail validation")
     args = ap.parse_args(argv)
     run_upsert(build_session("directory-upsert"), args.writes, args.directory, args.out, args.rejects)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from meterflow.operators import access as ac
 from meterflow.operators import lookup as lk
-from meterflow.session import build_session
+from meterflow.session import build_session, settle
 from meterflow.sources.telemetry import write_telemetry
 
 
@@ -32,8 +32,9 @@ def run_lookup_log(
     requests = spark.read.parquet(requests_path)
     directory = spark.read.parquet(directory_path)
     out = out_dir.rstrip("/")
-    lk.lookup_unresolved(requests, directory).write.mode("overwrite").parquet(f"{out}/not_found")
-    tl = ac.timeline(requests, directory)
+    resolved = settle(lk.resolve(requests, directory))
+    resolved.where("matches = 0").select("seq", "ts", "city").write.mode("overwrite").parquet(f"{out}/not_found")
+    tl = ac.timeline(requests, directory, resolved_all=resolved)
     log = ac.lookup_log(tl)
     log.write.mode("overwrite").parquet(f"{out}/log")
     written = spark.read.parquet(f"{out}/log")

@@ -12,7 +12,7 @@ from meterflow.operators import access as ac
 from meterflow.operators import lookup as lk
 from meterflow.operators.cache import CachePolicy
 from meterflow.plans.tables import read_table
-from meterflow.session import stage_table
+from meterflow.session import settle
 
 
 def _log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -92,7 +92,7 @@ def key_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_daily_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     requests, cities = _log(spark, data_dir)
-    resolved_all = stage_table(
+    resolved_all = settle(
         lk.resolve(requests, cities).select("seq", "ts", "city", "cache_key", "matches", "country_code", "latency_ms"),
         "resolved-all",
     )

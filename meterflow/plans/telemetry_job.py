@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.operators import telemetry as tm
-from meterflow.session import build_session
+from meterflow.session import build_session, settle
 
 
 def read_topic(spark: SparkSession, path: str | None = None, kafka_servers: str | None = None, topic: str | None = None) -> DataFrame:
@@ -36,7 +36,7 @@ def read_topic(spark: SparkSession, path: str | None = None, kafka_servers: str
 
 def run_telemetry(spark: SparkSession, topic: DataFrame, out_dir: str) -> None:
     out = out_dir.rstrip("/")
-    classified = tm.classify_messages(topic)
+    classified = settle(tm.classify_messages(topic))
     classified.where(F.col("reason").isNull()).select(
         "topic", "partition", "offset", "timestamp", "response_time_ms", "cache_status", "cache_hit_percentage"
     ).write.mode("overwrite").parquet(f"{out}/messages")

@@ -35,6 +35,8 @@ def run_backfill(
     quarantine: str | None = None,
     lenient: bool = True,
 ) -> None:
+    if lenient and not quarantine:
+        raise ValueError("lenient mode needs a quarantine, or rejected records would be lost")
     usage = read_usage_csv(spark, landing, with_file=True)
     pay_types = checked_pay_types(read_pay_types(spark, pay_types_path))
     stats = rv.window_stats(rv.enrich(usage, pay_types, lenient=lenient)).persist()
@@ -42,7 +44,7 @@ def run_backfill(
         write_reports(rv.reports_from_stats(stats), out_dir)
     finally:
         stats.unpersist()
-    if lenient and quarantine:
+    if lenient:
         write_quarantine(rv.rejected_rows(usage), quarantine)
 
 

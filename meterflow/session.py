@@ -23,6 +23,7 @@ def build_session(app_name: str, master: str | None = None) -> SparkSession:
         builder = builder.master(master)
     for key, value in JOB_CONF.items():
         builder = builder.config(key, value)
+    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     return builder.getOrCreate()
 
 
@@ -32,36 +33,30 @@ def apply_job_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
-def shared_dir(spark: SparkSession) -> str | None:
-    """The cluster's shared checkpoint folder, or None when none is configured."""
-    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+def shared_dir(spark: SparkSession) -> str:
+    """The folder for intermediate data, which every executor can reach.
+
+    It is ``spark.checkpoint.dir`` or, where that is unset, a folder in the
+    warehouse; never a machine-local one.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (folder or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_intermediate").rstrip("/")
 
 
-def stage_table(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+def settle(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the shared folder.
 
-    Used where one result feeds several branches of a plan: the branches read
-    the written table instead of each recomputing its joins, and a lost
-    executor does not send the job back through them. Without a configured
-    folder the DataFrame is returned as it is.
+    Used where one result feeds several branches of a plan, and to cut a long
+    lineage: a lost executor does not send the job back to the beginning. Spark
+    removes the files once nothing refers to them, given
+    ``spark.cleaner.referenceTracking.cleanCheckpoints``.
     """
-    spark = df.sparkSession
-    if not shared_dir(spark):
-        return df
-    path = work_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint()
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint location.
-
-    The location is read from ``spark.checkpoint.dir``; jobs never fall back to
-    a machine-local folder, because executors on other hosts could not see it.
-    """
-    base = shared_dir(spark)
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    """The path of a fresh folder in the shared one."""
+    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meterflow.functions.rounding import percentage_half_even, round_half_even
 from meterflow.operators import access as ac
 from meterflow.operators import lookup as lk
-from meterflow.operators.cache import DEFAULT_CHUNK_ROWS, CachePolicy, cache_timeline, chunk_buckets, running_totals, status
+from meterflow.operators.cache import DEFAULT_CHUNK_ROWS, CachePolicy, cache_timeline, chunk_buckets, micros, running_totals, status
 from meterflow.session import build_session
 from meterflow.sources import snapshots
 from meterflow.sources.telemetry import write_telemetry_batch
@@ -45,7 +45,9 @@ def process_lookup_batch(
     kafka_servers: str | None = None,
     topic: str | None = None,
     index: lk.DirectoryIndex | None = None,
+    label: bool = True,
 ) -> None:
+    """Resolve one batch; with ``label`` also label, count and publish its requests."""
     out, state = out_dir.rstrip("/"), state_dir.rstrip("/")
     requests = batch.select("seq", "ts", "city", "latency_ms").persist()
     resolved_all = lk.resolve(requests, directory, index).persist()
@@ -54,6 +56,8 @@ def process_lookup_batch(
             resolved_all.select("seq", "ts", "city", "cache_key", "matches", "id", "country_code"), f"{out}/resolved", batch_id
         )
         snapshots.write_version(resolved_all.where(F.col("matches") == 0).select("seq", "ts", "city"), f"{out}/not_found", batch_id)
+        if not label:
+            return
         resolved = resolved_all.where(F.col("matches") > 0).select(*TAIL_COLUMNS)
 
         prev = snapshots.latest_before(spark, f"{state}/tail", batch_id)
@@ -83,12 +87,12 @@ def process_lookup_batch(
             )
             # Batch counts and its newest request time in one pass over the written events.
             agg = written.agg(
-                F.count(F.lit(1)).alias("n"), F.count_if(F.col("cache_status") == "Hit").alias("h"), F.max("ts").alias("newest")
+                F.count(F.lit(1)).alias("n"), F.count_if(F.col("cache_status") == "Hit").alias("h"), F.max(micros(F.col("ts"))).alias("newest")
             ).first()
             totals = spark.createDataFrame([(req0 + agg["n"], hits0 + agg["h"])], "requests bigint, hits bigint")
             pool = resolved if tail is None else tail.select(*TAIL_COLUMNS).unionByName(resolved)
             keep = pool if agg["newest"] is None else pool.where(
-                F.col("ts") > F.lit(agg["newest"]) - F.expr(f"INTERVAL {policy.ttl_seconds} SECONDS")
+                micros(F.col("ts")) > agg["newest"] - policy.ttl_us
             )
             snapshots.write_version(keep, f"{state}/tail", batch_id)
             snapshots.write_version(totals, f"{state}/totals", batch_id)
@@ -112,6 +116,7 @@ def start_lookup_stream(
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
     kafka_servers: str | None = None,
     topic: str | None = None,
+    label: bool = True,
 ) -> StreamingQuery:
     reader = spark.readStream.schema(REQUEST_SCHEMA)
     if max_files_per_trigger:
@@ -122,7 +127,7 @@ def start_lookup_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         process_lookup_batch(
-            spark, batch, batch_id, directory, out_dir, state_dir, policy, chunk_rows, kafka_servers, topic, index
+            spark, batch, batch_id, directory, out_dir, state_dir, policy, chunk_rows, kafka_servers, topic, index, label
         )
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)

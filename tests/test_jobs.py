@@ -21,7 +21,7 @@ def test_upsert_job_writes_new_snapshot(spark, sf001):
     assert spark.read.parquet(directory).count() == spark.read.parquet(os.path.join(sf001, "cities.parquet")).count()
     assert spark.read.parquet(os.path.join(root, "rejects")).count() == pd_.write_rejects(spark, sf001).count()
     with pytest.raises(ValueError):
-        run_upsert(spark, os.path.join(sf001, "city_writes.parquet"), directory, directory)
+        run_upsert(spark, os.path.join(sf001, "city_writes.parquet"), directory, directory, os.path.join(root, "rejects_again"))
 
 
 def test_telemetry_job(spark, sf001):

@@ -68,13 +68,12 @@ def test_tiered_lookup(spark):
 
 
 def test_hit_percentage_rounds_half_even(spark):
-    rows = [(1, 0, "Paris")] + [(i, i, "Lyon" if i % 2 else "Oslo") for i in range(2, 32)] + [(32, 33, "Paris")]
-    # Made-up log where exactly one of 32 resolved requests is a hit.
+    # Made-up log where exactly one of 32 resolved requests is a hit: the others come after the entry expired.
+    rows = [(i, i * 1000, "Oslo") for i in range(1, 32)] + [(32, 31_005, "Oslo")]
     req = requests(spark, rows)
     tl = cache_timeline(resolved_requests(req, directory(spark)), range_buckets(req, "seq", 8), CachePolicy(600, 10))
-    hits = tl.agg(F.count_if("hit")).first()[0]
-    if hits == 1:
-        assert ac.hit_summary(tl).first().hit_percentage == 3.12
+    assert tl.agg(F.count_if("hit")).first()[0] == 1
+    assert ac.hit_summary(tl).first().hit_percentage == 3.12
 
 
 def _random_log(seed, n=400):

@@ -47,3 +47,28 @@ def test_random_patterns(spark):
     for p in patterns:
         ids = [i + 1 for i, n in enumerate(names) if rule_matches(p, n)]
         assert got[p] == (len(ids), min(ids) if ids else None), p
+
+
+def test_very_long_patterns(spark):
+    """Long literals, escapes and backslashes resolve like short ones."""
+    n = 20_000
+    names = ["a" * n, "%" * n, "\\" * (n // 2), "xay"]
+    directory = spark.createDataFrame([(i + 1, name, "C") for i, name in enumerate(names)], "id long, name string, country_code string")
+    asked = ["a" * n + "%", "\\%" * n, "\\" * n, "%a%y", "%" + "a" * (n - 1) + "_", "\\" * (n + 1)]
+    requests = spark.createDataFrame(
+        [(i, dt.datetime(2024, 1, 1), text, 1.0) for i, text in enumerate(asked)], "seq long, ts timestamp_ntz, city string, latency_ms double"
+    )
+    found = lk.lookup_resolve(requests, directory)
+    assert [r.id for r in found.orderBy("seq").collect()] == [1, 2, 3, 4, 1, None]
+
+
+def test_patterns_never_meet_every_name(spark):
+    directory = spark.createDataFrame([(1, "abc", "C")], "id long, name string, country_code string")
+    requests = spark.createDataFrame([(1, dt.datetime(2024, 1, 1), "%b%", 1.0)], "seq long, ts timestamp_ntz, city string, latency_ms double")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = lk.lookup_resolve(requests, directory)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
