@@ -93,8 +93,7 @@ def key_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_daily_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     requests, cities = _log(spark, data_dir)
     resolved_all = settle(
-        lk.resolve(requests, cities).select("seq", "ts", "city", "cache_key", "matches", "country_code", "latency_ms"),
-        "resolved-all",
+        lk.resolve(requests, cities).select("seq", "ts", "city", "cache_key", "matches", "country_code", "latency_ms")
     )
     return ac.lookup_daily_outcomes(resolved_all, ac.timeline(requests, cities, resolved_all=resolved_all))
 
