@@ -29,7 +29,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The rule and verdict for every page's URL."""
-    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    rows = F.array(*(F.struct(*(F.lit(x).alias(name) for x, name in zip(rule, ("host", "path", "verdict")))) for rule in URL_RULES))
+    rules = spark.range(1).select(F.inline(rows))
     return judge_urls(table(spark, folder, "pages").select("page_id", "url"), rules).select("page_id", "host", "path", "rule", "verdict")
 
 
