@@ -221,6 +221,70 @@ def upsert_responses(directory: DataFrame, valid: DataFrame, buckets: RangeBucke
     return valid.join(ids, "name", "left").select("seq", "id", "name", "country_code")
 
 
+def directory_history(directory: DataFrame, valid: DataFrame, buckets: RangeBuckets) -> DataFrame:
+    """Every code each name has held: ``name, version, id, country_code, valid_from, valid_to, from_seq``.
+
+    A write starts a version when its code differs from the one in force. The
+    writes of a name are compared within ranges of ``seq``, and one summary row
+    per name and range carries the code, the version number and the next start
+    across ranges, so a name with very many writes never lands in one task.
+    """
+    ranges = ["name", "_range"]
+    in_range = Window.partitionBy(*ranges).orderBy("seq")
+    writes = valid.withColumn("_range", buckets.bucket(F.col("seq"))).withColumn("_before", F.lag("country_code").over(in_range))
+    changed = F.col("_before") != F.col("country_code")
+    summary = writes.groupBy(*ranges).agg(
+        F.min_by("country_code", "seq").alias("_first_code"),
+        F.max_by("country_code", "seq").alias("_last_code"),
+        F.min("received_at").alias("_first_at"),
+        F.min(F.when(changed, F.col("received_at"))).alias("_change_at"),
+        F.count_if(changed).alias("_changes"),
+    )
+
+    stored = directory.select("name", F.col("country_code").alias("_stored_code"))
+    by_range = Window.partitionBy("name").orderBy("_range")
+    earlier = by_range.rowsBetween(Window.unboundedPreceding, -1)
+    later = by_range.rowsBetween(1, Window.unboundedFollowing)
+    in_force = F.coalesce(F.lag("_last_code").over(by_range), F.col("_stored_code"))
+    summary = (
+        summary.join(stored, "name", "left")
+        .withColumn("_opens", ~in_force.eqNullSafe(F.col("_first_code")))
+        .withColumn("_start", F.when(F.col("_opens"), F.col("_first_at")).otherwise(F.col("_change_at")))
+        .withColumn("_next_start", F.min("_start").over(later))
+        .withColumn(
+            "_versions_before",
+            F.coalesce(F.sum(F.col("_changes") + F.col("_opens").cast("int")).over(earlier), F.lit(0))
+            + F.col("_stored_code").isNotNull().cast("int"),
+        )
+    )
+
+    starts = (
+        writes.where(changed | F.col("_before").isNull())
+        .join(summary.select(*ranges, "_opens", "_next_start", "_versions_before"), ranges)
+        .where(F.col("_before").isNotNull() | F.col("_opens"))
+    )
+    ids = directory.select("name", "id").unionByName(new_name_ids(directory, latest_writes(valid), buckets).select("name", "id"))
+    written = starts.select(
+        "name",
+        (F.col("_versions_before") + F.row_number().over(in_range)).cast("int").alias("version"),
+        "country_code",
+        F.col("received_at").alias("valid_from"),
+        F.coalesce(F.lead("received_at").over(in_range), "_next_start").alias("valid_to"),
+        F.col("seq").alias("from_seq"),
+    ).join(ids, "name")
+    first_starts = summary.groupBy("name").agg(F.min("_start").alias("valid_to"))
+    stored_versions = directory.join(first_starts, "name", "left").select(
+        "name",
+        F.lit(1).alias("version"),
+        "id",
+        "country_code",
+        F.lit(None).cast("timestamp_ntz").alias("valid_from"),
+        "valid_to",
+        F.lit(None).cast("bigint").alias("from_seq"),
+    )
+    return stored_versions.unionByName(written)
+
+
 # ---------------------------------------------------------------------------
 # Directory checks
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.money import minor_to_toman, round_money
 from meterflow.functions.timefmt import format_day, format_quarter, parse_record_time
+from meterflow.sources.schemas import USAGE_FIELD_NAMES
 
 QUARTER = "15 minutes"
 
@@ -205,52 +206,84 @@ def reports_from_stats(stats: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def combined_reports(reports: dict[str, DataFrame]) -> DataFrame:
-    """All four reports as one long table keyed by (report, period, Pay_type)."""
-    null_d = F.lit(None).cast("double")
-    null_l = F.lit(None).cast("bigint")
-    parts = [
-        reports["report1_daily"].select(
-            F.lit("report1_daily").alias("report"),
-            F.col("Date").alias("period"),
-            F.lit(None).cast("string").alias(PAY_TYPE_COLUMN),
-            null_l.alias("Record_Count"),
-            F.col("Daily_Revenue_Toman").alias("revenue"),
-            null_d.alias("max_revenue"),
-            null_d.alias("min_revenue"),
-        ),
-        reports["report2_revenue"].select(
-            F.lit("report2_revenue").alias("report"),
-            F.col("RECORD_DATE").alias("period"),
-            PAY_TYPE_COLUMN,
-            null_l.alias("Record_Count"),
-            "revenue",
-            null_d.alias("max_revenue"),
-            null_d.alias("min_revenue"),
-        ),
-        reports["report3_minmax"].select(
-            F.lit("report3_minmax").alias("report"),
-            F.col("RECORD_DATE").alias("period"),
-            PAY_TYPE_COLUMN,
-            null_l.alias("Record_Count"),
-            null_d.alias("revenue"),
-            "max_revenue",
-            "min_revenue",
-        ),
-        reports["report4_full"].select(
-            F.lit("report4_full").alias("report"),
-            F.col("RECORD_DATE").alias("period"),
-            PAY_TYPE_COLUMN,
-            "Record_Count",
-            "revenue",
-            null_d.alias("max_revenue"),
-            null_d.alias("min_revenue"),
-        ),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def combined_reports(stats: DataFrame) -> DataFrame:
+    """All four reports as one long table keyed by (report, period, Pay_type).
+
+    Each row of the window aggregate gives one row to every report, and the
+    rows that share a report's key are added up. Only the daily report has
+    several rows a key, so the records are scanned and aggregated once.
+    """
+    no_money = F.lit(None).cast(stats.schema["revenue_sum"].dataType)
+
+    def row(report: str, period: Column, pay_type=None, count=None, revenue=no_money, largest=no_money, smallest=no_money) -> Column:
+        return F.struct(
+            F.lit(report).alias("report"),
+            period.alias("period"),
+            (F.lit(None).cast("string") if pay_type is None else pay_type).alias(PAY_TYPE_COLUMN),
+            (F.lit(None).cast("bigint") if count is None else count).alias("Record_Count"),
+            revenue.alias("revenue"),
+            largest.alias("max_revenue"),
+            smallest.alias("min_revenue"),
+        )
+
+    label, revenue = F.col(PAY_TYPE_COLUMN), F.col("revenue_sum")
+    quarter = format_quarter(F.col("window_start"))
+    rows = F.array(
+        row("report1_daily", format_day(F.to_date("window_start")), revenue=revenue),
+        row("report2_revenue", quarter, label, revenue=revenue),
+        row("report3_minmax", quarter, label, largest=F.col("max_revenue"), smallest=F.col("min_revenue")),
+        row("report4_full", quarter, label, F.col("Record_Count"), revenue),
+    )
+    return (
+        stats.select(F.inline(rows))
+        .groupBy("report", "period", PAY_TYPE_COLUMN)
+        .agg(
+            F.sum("Record_Count").alias("Record_Count"),
+            round_money(F.sum("revenue")).alias("revenue"),
+            round_money(F.max("max_revenue")).alias("max_revenue"),
+            round_money(F.min("min_revenue")).alias("min_revenue"),
+        )
+    )
+
+
+def subscriber_charges_daily(usage: DataFrame) -> DataFrame:
+    """Messages and charges per calling party and event day; a null party is a group of its own.
+
+    A bulk sender's records are summed in every task before the shuffle.
+    """
+    return (
+        accepted_usage(usage)
+        .groupBy(F.to_date("event_time").alias("event_day"), "CALLINGPARTYIMSI_494")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            round_money(F.sum(minor_to_toman(F.col("DEBIT_AMOUNT_42")))).alias("revenue"),
+        )
+    )
+
+
+def daily_reconciliation(usage: DataFrame) -> DataFrame:
+    """Each day's revenue as reported, as known at its closing midnight, and with re-sent records counted once.
+
+    Rows equal in all record columns are deliveries of one record. They are
+    counted per record first, so that the three sums need no second scan.
+    """
+    day = F.to_date("event_time")
+    in_time = F.col("ingest_ts").cast("timestamp_ntz") < F.date_add(day, 1).cast("timestamp_ntz")
+    records = (
+        accepted_usage(usage)
+        .groupBy(*USAGE_FIELD_NAMES, day.alias("_day"))
+        .agg(F.count(F.lit(1)).alias("_all"), F.count_if(in_time).alias("_in_time"))
+    )
+    charge = minor_to_toman(F.col("DEBIT_AMOUNT_42"))
+
+    def total(copies: Column) -> Column:
+        return round_money(F.sum(F.when(copies > 0, charge * copies.cast("decimal(12,0)"))))
+
+    return records.groupBy("_day").agg(
+        total(F.col("_all")).alias("revenue"),
+        total(F.col("_in_time")).alias("revenue_at_close"),
+        round_money(F.sum(charge)).alias("revenue_once"),
+    ).select(format_day(F.col("_day")).alias("Date"), "revenue", "revenue_at_close", "revenue_once")
 
 
 def unlabelled_pay_codes(usage: DataFrame, pay_types: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.operators import directory as dr
 from meterflow.plans.tables import read_table
+from meterflow.session import settle
 
 
 def import_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,5 +71,13 @@ def directory_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return dr.directory_changes(cities, dr.latest_writes(valid), buckets)
 
 
+def directory_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every code each name has held and when, for audits and as-of lookups."""
+    writes = read_table(spark, data_dir, "city_writes")
+    return dr.directory_history(
+        read_table(spark, data_dir, "cities"), settle(dr.valid_writes(writes)), dr.write_buckets(writes)
+    )
+
+
 def directory_case_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return dr.case_collisions(read_table(spark, data_dir, "cities"))

@@ -96,3 +96,22 @@ WITH k AS (
     FROM cities
 )
 SELECT name_key, id, name, country_code, id = min_id AS wins FROM k WHERE n > 1"""
+
+
+DIRECTORY_HISTORY_SQL = "WITH" + _LATEST + """,
+ids AS (SELECT name, id FROM cities UNION ALL SELECT name, id FROM new_ids),
+codes AS (
+    SELECT name, country_code, NULL::TIMESTAMP AS valid_from, NULL::BIGINT AS from_seq FROM cities
+    UNION ALL
+    SELECT name, country_code, received_at, seq FROM valid
+),
+compared AS (
+    SELECT *, lag(country_code) OVER (PARTITION BY name ORDER BY from_seq NULLS FIRST) AS before FROM codes
+),
+versions AS (
+    SELECT *, row_number() OVER w AS version, lead(valid_from) OVER w AS valid_to
+    FROM compared WHERE before IS DISTINCT FROM country_code
+    WINDOW w AS (PARTITION BY name ORDER BY from_seq NULLS FIRST)
+)
+SELECT name, CAST(version AS INTEGER) AS version, id, country_code, valid_from, valid_to, from_seq
+FROM versions JOIN ids USING (name)"""

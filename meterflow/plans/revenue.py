@@ -67,7 +67,7 @@ def unlabelled_pay_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usage_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """All four reports in one long table, from one aggregate of the records."""
-    return rv.combined_reports(rv.reports_from_stats(window_stats(spark, data_dir)))
+    return rv.combined_reports(window_stats(spark, data_dir))
 
 
 def redelivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +76,18 @@ def redelivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return uq.late_arrival_profile(read_table(spark, data_dir, "sms_usage"))
+
+
+def late_drop_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a watermarked stream would drop per hour under several lateness limits, to choose one."""
+    return uq.late_drop_counts(read_table(spark, data_dir, "sms_usage"))
+
+
+def subscriber_charges_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages and charges per calling party and day, for billing and for finding bulk senders."""
+    return rv.subscriber_charges_daily(read_table(spark, data_dir, "sms_usage"))
+
+
+def daily_revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why a day's reported revenue moved: late records and re-sent ones."""
+    return rv.daily_reconciliation(read_table(spark, data_dir, "sms_usage"))

@@ -105,3 +105,35 @@ SELECT 'report3_minmax', strftime(window_start, '%H:%M:%S %Y/%m/%d'), Pay_type,
 UNION ALL
 SELECT 'report4_full', strftime(window_start, '%H:%M:%S %Y/%m/%d'), Pay_type, CAST(Record_Count AS BIGINT),
        CAST(round(revenue_sum, 2) AS DOUBLE), NULL, NULL FROM stats"""
+
+
+LATE_DROP_COUNTS_SQL = "WITH" + _ACCEPTED + """,
+arrivals AS (SELECT ingest_ts, max(event_time) AS newest FROM accepted GROUP BY ingest_ts),
+marks AS (
+    SELECT ingest_ts, max(newest) OVER (ORDER BY ingest_ts ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+    FROM arrivals
+)
+SELECT date_trunc('hour', a.event_time) AS hour_start, l.limit_seconds, count(*) AS records,
+       count(*) FILTER (WHERE time_bucket(INTERVAL 15 MINUTE, a.event_time) + INTERVAL 15 MINUTE
+                              <= k.m - to_seconds(l.limit_seconds)) AS dropped
+FROM accepted a JOIN marks k USING (ingest_ts), (VALUES (3600), (21600), (86400), (259200)) l(limit_seconds)
+GROUP BY ALL"""
+
+SUBSCRIBER_CHARGES_DAILY_SQL = "WITH" + _ACCEPTED + """
+SELECT CAST(event_time AS DATE) AS event_day, CALLINGPARTYIMSI_494, count(*) AS records,
+       CAST(round(sum(revenue_toman), 2) AS DOUBLE) AS revenue
+FROM accepted GROUP BY ALL"""
+
+DAILY_REVENUE_RECONCILIATION_SQL = "WITH" + _ACCEPTED + """,
+once AS (
+    SELECT CAST(event_time AS DATE) AS day, sum(revenue_toman) AS total
+    FROM (SELECT DISTINCT * EXCLUDE (ingest_ts, source_file) FROM accepted) GROUP BY 1
+),
+every AS (
+    SELECT CAST(event_time AS DATE) AS day, sum(revenue_toman) AS total,
+           sum(revenue_toman) FILTER (WHERE ingest_ts < CAST(event_time AS DATE) + INTERVAL 1 DAY) AS at_close
+    FROM accepted GROUP BY 1
+)
+SELECT strftime(day, '%Y/%m/%d') AS Date, CAST(round(every.total, 2) AS DOUBLE) AS revenue,
+       CAST(round(at_close, 2) AS DOUBLE) AS revenue_at_close, CAST(round(once.total, 2) AS DOUBLE) AS revenue_once
+FROM every JOIN once USING (day)"""

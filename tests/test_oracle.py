@@ -25,6 +25,9 @@ CASES = {
     "unlabelled_pay_codes": (pr.unlabelled_pay_codes, rs.UNLABELLED_PAY_CODES_SQL),
     "redelivered_records": (pr.redelivered_records, rs.REDELIVERED_RECORDS_SQL),
     "late_arrival_profile": (pr.late_arrival_profile, rs.LATE_ARRIVAL_PROFILE_SQL),
+    "late_drop_counts": (pr.late_drop_counts, rs.LATE_DROP_COUNTS_SQL),
+    "subscriber_charges_daily": (pr.subscriber_charges_daily, rs.SUBSCRIBER_CHARGES_DAILY_SQL),
+    "daily_revenue_reconciliation": (pr.daily_revenue_reconciliation, rs.DAILY_REVENUE_RECONCILIATION_SQL),
     "import_clean": (pd_.import_clean, ds.IMPORT_CLEAN_SQL),
     "import_skipped": (pd_.import_skipped, ds.IMPORT_SKIPPED_SQL),
     "import_summary": (pd_.import_summary, ds.IMPORT_SUMMARY_SQL),
@@ -35,6 +38,7 @@ CASES = {
     "directory_upsert": (pd_.directory_upsert, ds.DIRECTORY_UPSERT_SQL),
     "upsert_responses": (pd_.upsert_responses, ds.UPSERT_RESPONSES_SQL),
     "directory_changes": (pd_.directory_changes, ds.DIRECTORY_CHANGES_SQL),
+    "directory_history": (pd_.directory_history, ds.DIRECTORY_HISTORY_SQL),
     "directory_case_collisions": (pd_.directory_case_collisions, ds.DIRECTORY_CASE_COLLISIONS_SQL),
     "lookup_exact": (pl.lookup_exact, ls.LOOKUP_EXACT_SQL),
     "lookup_pattern": (pl.lookup_pattern, ls.LOOKUP_PATTERN_SQL),
