@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterflow.operators import directory as dr
-from meterflow.operators.ordering import range_buckets
+from meterflow.operators.ordering import RangeBuckets, global_positions
 from meterflow.session import build_session
 from meterflow.sources import snapshots
 from meterflow.sources.directory import read_directory
@@ -44,24 +44,41 @@ def apply_write_batch(
     try:
         rejects = parsed.where(F.col("reason").isNotNull()).select("seq", "received_at", "body", "reason")
         snapshots.write_version(rejects, quarantine_root, batch_id)
-        valid = parsed.where(F.col("reason").isNull()).select("seq", "name", "country_code")
-        applied = state.select("name", F.col("last_seq").alias("_applied"))
-        fresh = valid.join(applied, "name", "left").where(
-            F.col("_applied").isNull() | (F.col("seq") > F.col("_applied"))
-        ).drop("_applied")
-        latest = dr.latest_writes(fresh)
-        directory = dr.upsert(state.select("id", "name", "country_code"), latest, range_buckets(fresh, "seq"))
-        last = latest.select("name", F.col("last_seq").alias("_new_last"))
-        new_state = (
-            directory.join(last, "name", "left")
-            .join(state.select("name", F.col("last_seq").alias("_old_last")), "name", "left")
-            .select("id", "name", "country_code", F.coalesce("_new_last", "_old_last").alias("last_seq"))
-        )
-        snapshots.write_version(new_state, snapshots_root, batch_id)
+        valid = parsed.where(F.col("reason").isNull())
+        merged = merge_writes(state, dr.latest_writes(valid)).persist()
+        try:
+            snapshots.write_version(number_new_names(merged, dr.write_buckets(valid)), snapshots_root, batch_id)
+        finally:
+            merged.unpersist()
     finally:
         parsed.unpersist()
 
 
+def merge_writes(state: DataFrame, latest: DataFrame) -> DataFrame:
+    """The state with each name's latest write applied, from one join; new names have no ``id`` yet.
+
+    A write at or before the name's last applied ``seq`` was delivered again and changes nothing.
+    """
+    written = latest.select("name", F.col("country_code").alias("_code"), F.col("last_seq").alias("_seq"), "first_seq")
+    newer = F.col("_seq").isNotNull() & (F.col("last_seq").isNull() | (F.col("_seq") > F.col("last_seq")))
+    return state.join(written, "name", "full_outer").select(
+        "id",
+        "name",
+        F.when(newer, F.col("_code")).otherwise(F.col("country_code")).alias("country_code"),
+        F.greatest("last_seq", "_seq").alias("last_seq"),
+        "first_seq",
+    )
+
+
+def number_new_names(merged: DataFrame, buckets: RangeBuckets) -> DataFrame:
+    """Give names without an ``id`` the next ones, in order of their first write."""
+    columns = ["id", "name", "country_code", "last_seq"]
+    largest = F.coalesce(merged.select(F.max("id")).scalar(), F.lit(0))
+    new = global_positions(merged.where(F.col("id").isNull()), buckets.bucket(F.col("first_seq")), [F.col("first_seq")])
+    numbered = new.withColumn("id", (largest + F.col("position")).cast("bigint"))
+    return merged.where(F.col("id").isNotNull()).select(*columns).unionByName(numbered.select(*columns))
+
+
 def start_directory_writes(
     spark: SparkSession,
     source: str,
