@@ -137,3 +137,9 @@ every AS (
 SELECT strftime(day, '%Y/%m/%d') AS Date, CAST(round(every.total, 2) AS DOUBLE) AS revenue,
        CAST(round(at_close, 2) AS DOUBLE) AS revenue_at_close, CAST(round(once.total, 2) AS DOUBLE) AS revenue_once
 FROM every JOIN once USING (day)"""
+
+
+USAGE_ARCHIVE_SQL = "WITH" + _ACCEPTED + """
+SELECT * EXCLUDE (ingest_ts, source_file, revenue_toman), CAST(event_time AS DATE) AS event_date,
+       min(ingest_ts) AS first_ingest, count(*) AS deliveries
+FROM accepted GROUP BY ALL"""
