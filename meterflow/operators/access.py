@@ -17,11 +17,15 @@ from meterflow.operators.cache import (
     CachePolicy,
     cache_timeline,
     chunk_buckets,
+    from_micros,
+    micros,
     policy_hit,
+    previous_uses,
     running_totals,
     status,
 )
 from meterflow.operators.lookup import resolve, resolved_requests
+from meterflow.operators.ordering import exclusive_prefix, range_buckets
 from meterflow.session import settle
 
 QUARTER = "15 minutes"
@@ -38,7 +42,7 @@ def timeline(
     directory: DataFrame,
     policy: CachePolicy = CachePolicy(),
     evictions: bool = False,
-    history_seconds: int | None = None,
+    all_repeats: bool = False,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
     resolved_all: DataFrame | None = None,
 ) -> DataFrame:
@@ -57,7 +61,7 @@ def timeline(
     else:
         resolved = settle(resolved_requests(requests, directory).select(*cols))
     return cache_timeline(
-        resolved, buckets, policy, history_seconds=history_seconds, evictions=evictions, log=requests.select("seq", "ts")
+        resolved, buckets, policy, all_repeats=all_repeats, evictions=evictions, log=requests.select("seq", "ts")
     )
 
 
@@ -65,8 +69,49 @@ def cache_hit_labels(tl: DataFrame) -> DataFrame:
     return tl.select("seq", "cache_key", "country_code", status(F.col("hit")).alias("cache_status"))
 
 
-def ttl_repeats(tl: DataFrame, policy: CachePolicy = CachePolicy()) -> DataFrame:
-    return tl.where(F.col("age_us") < policy.ttl_us).select("seq", "cache_key", "prev_seq", "age_us")
+def ttl_repeats(
+    requests: DataFrame, directory: DataFrame, policy: CachePolicy = CachePolicy(), chunk_rows: int = DEFAULT_CHUNK_ROWS
+) -> DataFrame:
+    """Resolved requests whose key was last resolved less than the TTL earlier."""
+    uses = previous_uses(settle(resolved_requests(requests, directory).select("seq", "ts", "cache_key")), chunk_buckets(requests, chunk_rows))
+    return uses.where(F.col("age_us") < policy.ttl_us).select("seq", "cache_key", "prev_seq", "age_us")
+
+
+def hot_keys_daily_peak(
+    requests: DataFrame, directory: DataFrame, policy: CachePolicy = CachePolicy(), chunk_rows: int = DEFAULT_CHUNK_ROWS
+) -> DataFrame:
+    """The largest number of live keys at any request of each day, whatever the cache's capacity.
+
+    A key comes to life with a request that is no repeat and dies one TTL after
+    its last use. The number of live keys is the running sum of these changes,
+    added up within ranges of time and carried from range to range. Between
+    changes it never grows, so only those and each day's first request count.
+    """
+    resolved = settle(resolved_requests(requests, directory).select("seq", "ts", "cache_key"))
+    uses = settle(previous_uses(resolved, chunk_buckets(requests, chunk_rows)).select("seq", "cache_key", "age_us", micros(F.col("ts")).alias("us")))
+    born = uses.where(F.coalesce(F.col("age_us") >= policy.ttl_us, F.lit(True)))
+    no_request = F.lit(None).cast("long").alias("seq")  # sorts before the requests of the same time
+    last = uses.groupBy("cache_key").agg(F.max("us").alias("us"))
+    changes = settle(
+        born.select("us", "seq", F.lit(1).alias("change"))
+        .union(born.where("age_us is not null").select(F.col("us") - F.col("age_us") + policy.ttl_us, no_request, F.lit(-1)))
+        .union(last.select(F.col("us") + policy.ttl_us, no_request, F.lit(-1)))
+        .union(requests.groupBy(F.to_date("ts")).agg(F.min(micros(F.col("ts"))).alias("us"), F.min("seq").alias("seq")).select("us", "seq", F.lit(0)))
+    )
+    changes = changes.withColumn("part", range_buckets(changes, "us", chunk_rows).bucket(F.col("us")))
+    so_far = Window.partitionBy("part").orderBy("us", "seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    peaks = (
+        changes.withColumn("live", F.sum("change").over(so_far))
+        .where("change >= 0")
+        .groupBy("part", F.to_date(from_micros(F.col("us"))).alias("day"))
+        .agg(F.max("live").alias("live"))
+    )
+    before = exclusive_prefix(changes.groupBy("part").agg(F.sum("change").alias("change")), ["part"], ["change"])
+    return (
+        peaks.join(F.broadcast(before.select("part", "change_before")), "part")
+        .groupBy("day")
+        .agg(F.max(F.col("live") + F.col("change_before")).alias("peak_keys"))
+    )
 
 
 def reuse_distance(tl: DataFrame, policy: CachePolicy = CachePolicy()) -> DataFrame:
@@ -128,7 +173,7 @@ def telemetry_events(tl: DataFrame) -> DataFrame:
 
 
 def cache_policy_sweep(tl: DataFrame, ttls=SWEEP_TTL_SECONDS, capacities=SWEEP_CAPACITIES) -> DataFrame:
-    """Hits under every (ttl, capacity) pair from one timeline with max(ttls) history."""
+    """Hits under every (ttl, capacity) pair, from the timeline of a policy with the largest of both."""
     combos = [(t, c) for t in ttls for c in capacities]
     aggs = [F.count(F.lit(1)).alias("requests")]
     for t, c in combos:

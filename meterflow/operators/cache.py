@@ -11,12 +11,15 @@ expiry). This module reconstructs, for every resolved request taken in
 * ``evicted_at`` / ``expires_at``: when the entry stored by this request left
   the cache, pushed out by capacity or expired by the TTL.
 
-Every quantity only looks one TTL back or forward in time, so the log is cut
-into chunks of contiguous ``seq`` ranges (about ``target_rows`` each), and
-each chunk receives a halo: the rows of the TTL before its first request and
-after its last one. Halo rows are found with an equi-join on a time bucket
-against a small broadcast table of chunk bounds. Each chunk is then solved by
-one ``applyInPandas`` task with vectorised numpy: there is no partitioning
+The log is cut into chunks of contiguous ``seq`` ranges (about ``target_rows``
+each). What happened before a chunk matters only through the last use of each
+key, since any earlier use of the key counts for nothing; what comes after it
+only through each key's first use. So each chunk gets one row per key from
+either side, found by aggregating per chunk and key and then joining the few
+rows left with a small broadcast table of chunk bounds. Hit labels and
+evictions need just the ``capacity`` keys nearest to the chunk: a key that
+others have pushed further back is not in the cache. Each chunk is then solved
+by one ``applyInPandas`` task with vectorised numpy: there is no partitioning
 by key, so a key holding a third of all requests is spread over every chunk
 like any other key.
 
@@ -34,7 +37,7 @@ from dataclasses import dataclass
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.operators import cache_kernel
@@ -49,7 +52,7 @@ cloudpickle.register_pickle_by_value(cache_kernel)
 DEFAULT_TTL_SECONDS = 600
 DEFAULT_CAPACITY = 10
 DEFAULT_CHUNK_ROWS = 250_000
-# Chunks smaller than this spend more on halos and task start-up than they save.
+# Chunks smaller than this spend more on neighbouring keys and task start-up than they save.
 MIN_CHUNK_ROWS = 5_000
 US = 1_000_000
 
@@ -89,52 +92,43 @@ class CachePolicy:
 # Spark plan
 
 
-def _halo_rows(rows: DataFrame, bounds: DataFrame, back_us: int, fwd_us: int) -> DataFrame | None:
-    """Copies of ``rows`` into the chunks whose halo they fall in.
+def _uses_outside(rows: DataFrame, bounds: DataFrame, reach_us: int, keys: int | None, after: bool) -> DataFrame:
+    """The last use of each key before every chunk, or the first one ``after`` it.
 
-    ``bounds`` has one row per chunk: its seq range and a time range that
-    contains every request of the chunk. The edge table built from it has one
-    row per chunk and time bucket its halo touches (at most two per side), so
-    it is small and broadcast; rows meet it by an equi-join on their bucket.
+    Uses more than ``reach_us`` away are left out, and all but the ``keys`` keys
+    nearest to the chunk if that is given. ``rows`` are reduced to one use per
+    chunk and key before they are copied to other chunks. ``bounds`` has one row
+    per chunk and, spread over the time buckets it can reach, is broadcast.
     """
-    width = max(back_us, fwd_us, 1)
-    w = F.lit(width)
-    sides = []
-    if back_us > 0:
-        sides.append(
-            bounds.select(
-                "chunk", F.lit("b").alias("side"), F.col("s0").alias("edge_seq"), F.col("t0").alias("edge_us"),
-                F.explode(F.sequence(F.floor((F.col("t0") - back_us) / w), F.floor(F.col("t0") / w))).alias("tb"),
-            )
-        )
-    if fwd_us > 0:
-        sides.append(
-            bounds.select(
-                "chunk", F.lit("f").alias("side"), F.col("s1").alias("edge_seq"), F.col("t1").alias("edge_us"),
-                F.explode(F.sequence(F.floor(F.col("t1") / w), F.floor((F.col("t1") + fwd_us) / w))).alias("tb"),
-            )
-        )
-    if not sides:
-        return None
-    edges = sides[0]
-    for s in sides[1:]:
-        edges = edges.unionByName(s)
-    keyed = rows.withColumn("tb", F.floor(F.col("ts_us") / w))
-    before = (F.col("side") == "b") & (F.col("seq") < F.col("edge_seq")) & (F.col("ts_us") >= F.col("edge_us") - back_us)
-    after = (F.col("side") == "f") & (F.col("seq") > F.col("edge_seq")) & (F.col("ts_us") < F.col("edge_us") + fwd_us)
-    return (
-        keyed.drop("chunk")
-        .join(F.broadcast(edges), "tb")
-        .where(before | after)
-        .select("chunk", "seq", "ts_us", "city", "cache_key", "country_code", "latency_ms", F.lit(False).alias("_core"))
-    )
+    pick, order = (F.min, F.asc("seq")) if after else (F.max, F.desc("seq"))
+
+    def nearest(uses: DataFrame) -> DataFrame:
+        # Times never decrease with seq, so both extremes belong to one request.
+        uses = uses.groupBy("chunk", "cache_key").agg(pick("seq").alias("seq"), pick("ts_us").alias("ts_us"))
+        if keys is None:
+            return uses
+        place = F.row_number().over(Window.partitionBy("chunk").orderBy(order))
+        return uses.withColumn("_place", place).where(F.col("_place") <= keys).drop("_place")
+
+    width = F.lit(max(reach_us, 1))
+    edge = F.col("edge_us")
+    first, last = (edge, edge + reach_us) if after else (edge - reach_us, edge)
+    edges = bounds.select(
+        F.col("chunk").alias("_to"), F.col("s1" if after else "s0").alias("edge_seq"), F.col("t1" if after else "t0").alias("edge_us")
+    ).withColumn("span", F.explode(F.sequence(F.floor(first / width), F.floor(last / width))))
+    if after:
+        outside = (F.col("seq") > F.col("edge_seq")) & (F.col("ts_us") < edge + reach_us)
+    else:
+        outside = (F.col("seq") < F.col("edge_seq")) & (F.col("ts_us") >= edge - reach_us)
+    copies = nearest(rows).withColumn("span", F.floor(F.col("ts_us") / width)).join(F.broadcast(edges), "span").where(outside)
+    return nearest(copies.select(F.col("_to").alias("chunk"), "cache_key", "seq", "ts_us")).withColumn("_core", F.lit(False))
 
 
 def chunk_bounds(log: DataFrame, buckets: RangeBuckets) -> DataFrame:
     """Seq and time range of every chunk, from the raw log (two columns, no join).
 
     Resolved requests are a subset of the log, so these ranges contain theirs;
-    a wider range only adds earlier or later rows to a halo, never removes one.
+    a wider range only looks further for neighbouring keys, never less far.
     """
     return (
         log.select(F.col("seq").cast("long").alias("seq"), micros(F.col("ts")).alias("ts_us"))
@@ -148,7 +142,7 @@ def cache_timeline(
     resolved: DataFrame,
     buckets: RangeBuckets,
     policy: CachePolicy = CachePolicy(),
-    history_seconds: int | None = None,
+    all_repeats: bool = False,
     evictions: bool = False,
     earlier: DataFrame | None = None,
     log: DataFrame | None = None,
@@ -157,8 +151,10 @@ def cache_timeline(
 
     ``resolved`` needs ``seq, ts, city, cache_key, country_code, latency_ms``;
     ``buckets`` are range buckets of ``seq`` (see ``range_buckets``) that set
-    the chunks. ``history_seconds`` (default: the TTL) bounds how far back a
-    repeat is looked for; set it to the largest TTL when sweeping policies.
+    the chunks. A repeat is a request less than the TTL after the key's last
+    use. ``prev_seq``, ``age_us`` and ``distinct_between`` are given for repeats
+    with fewer than ``capacity`` other keys in between or, with ``all_repeats``,
+    for all; each chunk then learns of every key used in the TTL before it.
     ``earlier`` optionally holds requests that precede all of ``resolved``
     (the tail of a stream); they inform the result but are not returned.
     ``log`` is the raw request log ``resolved`` came from (``seq, ts``); when
@@ -170,9 +166,6 @@ def cache_timeline(
     local_requests, local_hits (the last two count within the chunk, in seq
     order; see :func:`running_totals`).
     """
-    history_us = max(policy.ttl_us, int(history_seconds or 0) * US)
-    fwd_us = policy.ttl_us if evictions else 0
-
     def shape(df: DataFrame) -> DataFrame:
         return df.select(
             F.col("seq").cast("long").alias("seq"),
@@ -188,15 +181,15 @@ def cache_timeline(
         shape(earlier).withColumn("chunk", F.lit(-1).cast("long")).withColumn("_core", F.lit(False))
     )
     bounds = chunk_bounds(log if log is not None else resolved, buckets)
-    halo = _halo_rows(pool, bounds, history_us, fwd_us)
-    rows = core.select("chunk", "seq", "ts_us", "city", "cache_key", "country_code", "latency_ms", "_core")
-    if halo is not None:
-        rows = rows.unionByName(halo)
-
     ttl_us, cap = policy.ttl_us, policy.capacity
+    rows = core.unionByName(
+        _uses_outside(pool, bounds, ttl_us, None if all_repeats else cap, after=False), allowMissingColumns=True
+    )
+    if evictions:  # one more key than the capacity, since the entry's own key may be among them
+        rows = rows.unionByName(_uses_outside(core, bounds, ttl_us, cap + 1, after=True), allowMissingColumns=True)
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        return solve_chunk(pdf, ttl_us, cap, history_us, evictions)
+        return solve_chunk(pdf, ttl_us, cap, all_repeats, evictions)
 
     out = rows.groupBy("chunk").applyInPandas(solve, TIMELINE_SCHEMA)
     return out.select(
@@ -225,6 +218,31 @@ def chunk_buckets(requests: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) ->
     return range_buckets(requests, "seq", chunk_rows, min_buckets=2 * cores, min_rows=min(MIN_CHUNK_ROWS, chunk_rows))
 
 
+def previous_uses(resolved: DataFrame, buckets: RangeBuckets) -> DataFrame:
+    """Each request (``seq, ts, cache_key``) with ``prev_seq`` and ``age_us`` of its key's last earlier use.
+
+    Both are null for a key's first request. Requests are compared within
+    ranges of ``seq``, and the ranges linked by one row per key and range, so a
+    key of any frequency is spread over tasks and any time span is covered.
+    """
+    rows = resolved.select(F.col("seq").cast("long").alias("seq"), "ts", "cache_key", micros(F.col("ts")).alias("ts_us")).withColumn(
+        "chunk", buckets.bucket(F.col("seq"))
+    )
+    within = Window.partitionBy("chunk", "cache_key").orderBy("seq")
+    across = Window.partitionBy("cache_key").orderBy("chunk")
+    last = rows.groupBy("chunk", "cache_key").agg(F.max("seq").alias("seq"), F.max("ts_us").alias("ts_us"))
+    carried = last.select("chunk", "cache_key", F.lag("seq").over(across).alias("_seq"), F.lag("ts_us").over(across).alias("_us"))
+    return (
+        rows.withColumns({"_near_seq": F.lag("seq").over(within), "_near_us": F.lag("ts_us").over(within)})
+        .join(carried, ["chunk", "cache_key"])
+        .select(
+            "seq", "ts", "cache_key",
+            F.coalesce("_near_seq", "_seq").alias("prev_seq"),
+            (F.col("ts_us") - F.coalesce("_near_us", "_us")).alias("age_us"),
+        )
+    )
+
+
 def running_totals(timeline: DataFrame, stage: bool = True) -> DataFrame:
     """Add ``total_requests`` and ``total_hits`` up to and including each request.
 
@@ -252,7 +270,7 @@ def status(hit: Column) -> Column:
 
 
 def policy_hit(timeline: DataFrame, policy: CachePolicy) -> Column:
-    """Hit under another policy, from a timeline computed with enough history."""
+    """Hit under another policy, from a timeline of one with no smaller TTL or capacity."""
     return (
         F.coalesce(F.length("country_code"), F.lit(0)) > 0
     ) & (F.col("age_us") < policy.ttl_us) & (F.col("distinct_between") < policy.capacity)

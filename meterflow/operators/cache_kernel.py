@@ -112,8 +112,8 @@ def _evictions(
     return out
 
 
-def solve_chunk(pdf: pd.DataFrame, ttl_us: int, capacity: int, history_us: int, evictions: bool) -> pd.DataFrame:
-    """Cache timeline of one chunk: core rows plus the halo that surrounds them."""
+def solve_chunk(pdf: pd.DataFrame, ttl_us: int, capacity: int, all_repeats: bool, evictions: bool) -> pd.DataFrame:
+    """Cache timeline of one chunk: its own (core) rows and the uses of keys nearest to it on either side."""
     pdf = pdf.sort_values("seq", kind="stable").reset_index(drop=True)
     m = len(pdf)
     seq = pdf["seq"].to_numpy(dtype=np.int64)
@@ -125,7 +125,7 @@ def solve_chunk(pdf: pd.DataFrame, ttl_us: int, capacity: int, history_us: int,
 
     has_prev = prev >= 0
     age = np.where(has_prev, ts - ts[np.maximum(prev, 0)], -1)
-    repeat = core & has_prev & (age < history_us)
+    repeat = core & has_prev & (age < ttl_us)
 
     counter = PrefixCounter(prev + 1)
     dist = np.full(m, -1, dtype=np.int64)
@@ -134,8 +134,10 @@ def solve_chunk(pdf: pd.DataFrame, ttl_us: int, capacity: int, history_us: int,
         p = prev[q]
         dist[q] = counter.count(q - 1, p + 1) - (p + 1)
 
+    if not all_repeats:
+        repeat &= dist < capacity
     non_empty = pdf["country_code"].fillna("").str.len().to_numpy() > 0
-    hit = repeat & non_empty & (age < ttl_us) & (dist < capacity)
+    hit = repeat & non_empty & (dist < capacity)
 
     evicted_at = np.full(m, -1, dtype=np.int64)
     expires_at = np.full(m, -1, dtype=np.int64)

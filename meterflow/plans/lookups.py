@@ -55,11 +55,11 @@ def cache_hit_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ttl_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ac.ttl_repeats(_timeline(spark, data_dir))
+    return ac.ttl_repeats(*_log(spark, data_dir))
 
 
 def reuse_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ac.reuse_distance(_timeline(spark, data_dir))
+    return ac.reuse_distance(_timeline(spark, data_dir, all_repeats=True))
 
 
 def hit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def city_lookup_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cache_policy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ac.cache_policy_sweep(_timeline(spark, data_dir, history_seconds=max(ac.SWEEP_TTL_SECONDS)))
+    return ac.cache_policy_sweep(_timeline(spark, data_dir, policy=CachePolicy(max(ac.SWEEP_TTL_SECONDS), max(ac.SWEEP_CAPACITIES))))
 
 
 def hit_rate_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,3 +124,7 @@ def hot_keys_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cache_evictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ac.cache_evictions(_timeline(spark, data_dir, evictions=True, policy=CachePolicy()))
+
+
+def hot_keys_daily_peak(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ac.hot_keys_daily_peak(*_log(spark, data_dir))

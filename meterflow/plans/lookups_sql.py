@@ -252,3 +252,11 @@ removals AS (
 )
 SELECT hour_start, CAST(sum(ev) AS BIGINT) AS evictions, CAST(sum(ex) AS BIGINT) AS expirations
 FROM removals GROUP BY hour_start"""
+
+HOT_KEYS_DAILY_PEAK_SQL = "WITH" + _RESOLVE + """,
+live AS (
+    SELECT r.seq, CAST(r.ts AS DATE) AS day, count(DISTINCT u.cache_key) AS n
+    FROM lookup_requests r LEFT JOIN res u ON u.seq <= r.seq AND u.ts > r.ts - INTERVAL 600 SECOND
+    GROUP BY r.seq, r.ts
+)
+SELECT day, max(n) AS peak_keys FROM live GROUP BY day"""

@@ -5,8 +5,8 @@
 
 Micro-batches hold requests in ``seq`` order. Each batch is resolved against
 the fixed directory (``<out>/resolved``, ``<out>/not_found``), then labelled
-with :func:`meterflow.operators.cache.cache_timeline`, whose halo is the
-state carried from earlier batches: the resolved requests of the last TTL
+with :func:`meterflow.operators.cache.cache_timeline` and the state carried
+from earlier batches: the last use of each key resolved in the last TTL
 (``<state>/tail``), which is all the cache rule can look back on, plus the
 running totals (``<state>/totals``). Outputs are written per batch
 (``version=<batch>``) before the state, so a retried batch rewrites the same
@@ -65,7 +65,7 @@ def process_lookup_batch(
         before = snapshots.read_version(spark, f"{state}/totals", prev).first() if prev is not None else None
         req0, hits0 = (before["requests"], before["hits"]) if before else (0, 0)
 
-        tl = cache_timeline(resolved, chunk_buckets(requests, chunk_rows), policy, earlier=tail, log=requests).persist()
+        tl = cache_timeline(resolved, chunk_buckets(requests, chunk_rows), policy, all_repeats=True, earlier=tail, log=requests).persist()
         try:
             run = running_totals(tl, stage=False)
             total_req = F.col("total_requests") + F.lit(req0)
@@ -94,6 +94,7 @@ def process_lookup_batch(
             keep = pool if agg["newest"] is None else pool.where(
                 micros(F.col("ts")) > agg["newest"] - policy.ttl_us
             )
+            keep = keep.groupBy("cache_key").agg(F.max_by(F.struct(*TAIL_COLUMNS), "seq").alias("last")).select("last.*")
             snapshots.write_version(keep, f"{state}/tail", batch_id)
             snapshots.write_version(totals, f"{state}/totals", batch_id)
         finally:

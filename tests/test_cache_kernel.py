@@ -25,7 +25,7 @@ def test_kernel_matches_model(log, policy):
     pdf["latency_ms"] = 1.0
     pdf["chunk"] = 0
     pdf["_core"] = True
-    out = solve_chunk(pdf.iloc[::-1], ttl, cap, ttl, True).set_index("seq")
+    out = solve_chunk(pdf.iloc[::-1], ttl, cap, True, True).set_index("seq")
     model = model_timeline(rows, ttl, cap)
     for seq, f in model.items():
         got = out.loc[seq]

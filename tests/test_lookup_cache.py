@@ -90,13 +90,13 @@ def _random_log(seed, n=400):
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
 def test_chunked_timeline_matches_model(spark, seed):
-    """Tiny chunks (so halos do all the work) against the literal rule model."""
+    """Tiny chunks, so that most keys were last used in another one, against the literal rule model."""
     rows = _random_log(seed)
     names = sorted({k for _, _, k in rows})
     d = spark.createDataFrame([(i + 1, n, "" if i == 3 else "C") for i, n in enumerate(names)], "id long, name string, country_code string")
     req = requests(spark, rows)
     policy = CachePolicy(300, 4)
-    tl = cache_timeline(resolved_requests(req, d), range_buckets(req, "seq", 25), policy, evictions=True)
+    tl = cache_timeline(resolved_requests(req, d), range_buckets(req, "seq", 25), policy, all_repeats=True, evictions=True)
     code = {n: ("" if i == 3 else "C") for i, n in enumerate(names)}
     model = model_timeline([(s, sec * 1_000_000, "city:" + k.lower(), code[k]) for s, sec, k in rows], policy.ttl_us, policy.capacity)
     got = {r.seq: r for r in tl.collect()}
@@ -114,6 +114,10 @@ def test_chunked_timeline_matches_model(spark, seed):
     for rank, seq in enumerate(sorted(model), start=1):
         running_hits += model[seq]["hit"]
         assert totals[seq] == (rank, running_hits)
+    # Without far repeats, chunks know only the nearest keys; labels and removals stay the same.
+    same = ["seq", "hit", "evicted_at", "expires_at"]
+    near = cache_timeline(resolved_requests(req, d), range_buckets(req, "seq", 25), policy, evictions=True)
+    assert sorted(near.select(*same).collect()) == sorted(tl.select(*same).collect())
 
 
 def test_chunking_does_not_change_results(spark, sf001):

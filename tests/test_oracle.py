@@ -59,6 +59,7 @@ CASES = {
     "top_requested_keys": (pl.top_requested_keys, ls.TOP_REQUESTED_KEYS_SQL),
     "distinct_keys_daily": (pl.distinct_keys_daily, ls.DISTINCT_KEYS_DAILY_SQL),
     "hot_keys_at_time": (pl.hot_keys_at_time, ls.HOT_KEYS_AT_TIME_SQL),
+    "hot_keys_daily_peak": (pl.hot_keys_daily_peak, ls.HOT_KEYS_DAILY_PEAK_SQL),
     "hot_keys_hourly": (pl.hot_keys_hourly, ls.HOT_KEYS_HOURLY_SQL),
     "cache_evictions": (pl.cache_evictions, ls.CACHE_EVICTIONS_SQL),
     "telemetry_parse": (pt.telemetry_parse, ts.TELEMETRY_PARSE_SQL),
