@@ -37,42 +37,33 @@ class DirectoryIndex:
     """The directory-side tables of a lookup, built once per directory.
 
     ``keys``: one row per lower-cased name (match count, lowest-id row);
-    ``names``: the rows with their lower-cased name; ``name_side``: what
-    pattern keys join against. A stream over a fixed directory builds this
+    ``name_side``: what pattern keys join against. A stream over a fixed directory builds this
     once (see :func:`staged_index`) instead of once per micro-batch.
     """
 
     keys: DataFrame
-    names: DataFrame
     name_side: DataFrame
 
 
 def index_directory(directory: DataFrame) -> DirectoryIndex:
-    names = _names(directory)
-    return DirectoryIndex(directory_keys(directory), names, _name_side(names))
+    keys = directory_keys(directory)
+    return DirectoryIndex(keys, _name_side(keys))
 
 
 def staged_index(directory: DataFrame) -> DirectoryIndex:
     """:func:`index_directory` written once under the shared checkpoint folder."""
     idx = index_directory(directory)
-    return DirectoryIndex(
-        settle(idx.keys),
-        settle(idx.names),
-        settle(idx.name_side),
-    )
+    return DirectoryIndex(settle(idx.keys), settle(idx.name_side))
 
 
 def _winner_struct() -> Column:
     return F.struct(F.col("id"), F.col("name"), F.col("country_code"))
 
 
-def _names(directory: DataFrame) -> DataFrame:
-    return directory.select("id", "name", "country_code", F.lower("name").alias("lname"))
-
-
 def directory_keys(directory: DataFrame) -> DataFrame:
     """One row per lower-cased name: ``lname, matches, _winner`` (lowest-id row)."""
-    return _names(directory).groupBy("lname").agg(
+    names = directory.select("id", "name", "country_code", F.lower("name").alias("lname")).where(F.col("lname").isNotNull())
+    return names.groupBy("lname").agg(
         F.count(F.lit(1)).alias("matches"), F.min(_winner_struct()).alias(_WINNER)
     )
 
@@ -124,39 +115,44 @@ def _anchor(pats: DataFrame) -> DataFrame:
     return pats.withColumn("a_kind", kind).withColumn("a_k", k).withColumn("a_key", key)
 
 
-def _name_side(names: DataFrame) -> DataFrame:
+def _name_side(keys: DataFrame) -> DataFrame:
     """Everything a pattern key can meet: each name under its prefixes and
     suffixes of 1 to ANCHOR_CHARS characters and under each distinct run of
     as many characters inside it (one name per row, checked with LIKE
     after the join), plus per-length summaries for the ``L`` and ``G`` keys (a
-    count and the lowest-id row, no check needed)."""
-    entries = []
-    for k in range(1, ANCHOR_CHARS + 1):
-        ok = F.length("lname") >= k
-        entries.append(F.when(ok, F.struct(F.lit("p").alias("a_kind"), F.lit(k).alias("a_k"), F.substring("lname", 1, k).alias("a_key"))))
-        entries.append(F.when(ok, F.struct(F.lit("s").alias("a_kind"), F.lit(k).alias("a_k"), F.substring("lname", -k, k).alias("a_key"))))
-    anchors = names.select(
-        F.explode(F.array_compact(F.array(*entries))).alias("a"), "lname", F.lit(1).cast("long").alias("_n"),
-        _winner_struct().alias("_w"),
-    ).select("a.a_kind", "a.a_k", "a.a_key", "lname", "_n", "_w")
-    # Every distinct run of 1 to ANCHOR_CHARS characters inside a name, once per name.
-    starts = F.sequence(F.lit(1), F.length("lname"))
-    grams = F.array_distinct(F.flatten(F.transform(starts, lambda i: F.array(*(F.substring("lname", i, F.lit(k)) for k in range(1, ANCHOR_CHARS + 1))))))
-    inner = names.where(F.length("lname") > 0).select(F.explode(grams).alias("a_key"), "lname", _winner_struct().alias("_w")).select(
-        F.lit("g").alias("a_kind"), F.length("a_key").alias("a_k"), "a_key", "lname", F.lit(1).cast("long").alias("_n"), "_w",
-    )
-    lengths = names.groupBy(F.length("lname").alias("_len")).agg(F.count(F.lit(1)).alias("_n"), F.min(_winner_struct()).alias("_w"))
-    exact = lengths.select(
-        F.lit("L").alias("a_kind"), F.col("_len").alias("a_k"), F.lit("").alias("a_key"),
-        F.lit(None).cast("string").alias("lname"), "_n", "_w",
+    count and the lowest-id row, no check needed).
+
+    All of it comes from ``keys``, without filters of its own: Spark then finds
+    the same shuffle in each part of a lookup's plan and reads the directory once.
+    """
+    size = F.length("lname")
+
+    def entry(kind: str, length: Column | int, text: Column) -> Column:
+        length = length if isinstance(length, Column) else F.lit(length)
+        return F.struct(F.lit(kind).alias("a_kind"), length.alias("a_k"), text.alias("a_key"))
+
+    ends = [
+        F.when(size >= k, entry(kind, k, F.substring("lname", 1 if kind == "p" else -k, k)))
+        for k in range(1, ANCHOR_CHARS + 1)
+        for kind in ("p", "s")
+    ]
+    runs_at = lambda i: F.array(*(F.substring("lname", i, F.lit(k)) for k in range(1, ANCHOR_CHARS + 1)))
+    grams = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), F.greatest(size, F.lit(1))), runs_at)))
+    inside = F.transform(grams, lambda gram: entry("g", F.length(gram), gram))
+    anchors = keys.select(
+        F.explode_outer(F.concat(F.array_compact(F.array(*ends)), inside)).alias("a"), "lname", F.col("matches").alias("_n"), F.col(_WINNER).alias("_w")
+    ).select("a.*", "lname", "_n", "_w")
+    lengths = keys.groupBy(size.alias("_len")).agg(F.sum("matches").alias("_n"), F.min(_WINNER).alias("_w"))
+    shapes = F.concat(
+        F.array(entry("L", F.col("_len"), F.lit(""))),
+        F.transform(F.sequence(F.lit(0), F.col("_len")), lambda least: entry("G", least, F.lit(""))),
     )
-    at_least = (
-        lengths.select(F.explode(F.sequence(F.lit(0), F.col("_len"))).alias("a_k"), "_n", "_w")
-        .groupBy("a_k")
+    by_length = (
+        lengths.select(F.explode_outer(shapes).alias("a"), "_n", "_w")
+        .groupBy("a.a_kind", "a.a_k", "a.a_key")
         .agg(F.sum("_n").alias("_n"), F.min("_w").alias("_w"))
-        .select(F.lit("G").alias("a_kind"), "a_k", F.lit("").alias("a_key"), F.lit(None).cast("string").alias("lname"), "_n", "_w")
     )
-    return anchors.unionByName(inner).unionByName(exact).unionByName(at_least)
+    return anchors.unionByName(by_length.withColumn("lname", F.lit(None).cast("string")))
 
 
 def pattern_matches(requests: DataFrame, directory: DataFrame, index: DirectoryIndex | None = None) -> DataFrame:

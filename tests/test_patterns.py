@@ -72,3 +72,11 @@ def test_patterns_never_meet_every_name(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_directory_is_read_once(spark, sf001):
+    requests, directory = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("lookup_requests", "cities"))
+    found = lk.lookup_resolve(requests, directory)
+    found.collect()  # adaptive execution settles on the final plan
+    final = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert sum("FileScan" in line and "country_code" in line for line in final.splitlines()) == 1, final

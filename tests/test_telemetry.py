@@ -37,3 +37,17 @@ def test_parse_and_quarantine_partition_the_topic(spark, sf001):
     raw = spark.read.parquet(os.path.join(sf001, "cache_telemetry.parquet")).select("topic", "partition", "offset").distinct()
     both = ok.unionByName(bad)
     assert both.count() == raw.count() and both.exceptAll(raw).count() == 0
+
+
+def test_latency_quantiles_have_the_right_ranks(spark, sf001):
+    values = {}
+    for row in pt.telemetry_parse(spark, sf001).collect():
+        values.setdefault(row.cache_status, []).append(row.response_time_ms)
+    found = {row.cache_status: row for row in pt.telemetry_latency_quantiles(spark, sf001).collect()}
+    assert found.keys() == values.keys()
+    for status, row in found.items():
+        held, n = sorted(values[status]), len(values[status])
+        assert row.messages == n
+        for share, estimate in ((0.5, row.p50), (0.95, row.p95), (0.99, row.p99)):
+            ranks = [rank for rank, value in enumerate(held, start=1) if value == estimate]
+            assert any(abs(rank - share * n) <= 0.01 * n + 1 for rank in ranks), (status, share)
