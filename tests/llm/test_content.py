@@ -109,6 +109,22 @@ def test_scores_match_counts(spark, monkeypatch, frequent):
     assert scoring.score_texts(docs(spark, asked), scoring.learn(docs(spark, []))).count() == len(set(asked) - {None})
 
 
+@pytest.mark.parametrize("filter_bytes", [128 << 20, 600])
+def test_scores_do_not_depend_on_how_words_are_counted(spark, monkeypatch, filter_bytes):
+    """Words that are not frequent keep their own counts, as powers of two, also where the filters are split."""
+    rnd = random.Random(11)
+    draw = lambda n: [f"w{int(rnd.paretovariate(0.7))}" for _ in range(n)]
+    train = docs(spark, [" ".join(draw(40)) for _ in range(60)])
+    asked = docs(spark, [" ".join(draw(30)) for _ in range(20)] + ["never seen in any text"])
+    monkeypatch.setattr(scoring, "FILTER_BYTES", filter_bytes)
+    found = []
+    for frequent in (1 << 20, 3):
+        monkeypatch.setattr(scoring, "FREQUENT_WORDS", frequent)
+        found.append({r.text_md5: r for r in scoring.score_texts(asked, scoring.learn(train)).collect()})
+    exact, rounded = found
+    assert all(abs(r.score - rounded[key].score) <= 0.03 * r.n_tokens for key, r in exact.items())
+
+
 def test_resampling_prefers_texts_like_the_good_ones(spark):
     rnd = random.Random(7)
     texts = [" ".join(("g" if i % 2 else "b") + w for w in words(rnd, 50, 30)) for i in range(200)] + ODD
