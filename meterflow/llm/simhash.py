@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.llm.graph import components
-from meterflow.llm.words import Words, runs, slice_texts, split_words
+from meterflow.llm.words import SPACES, Words, runs, slice_texts, split_words
 from meterflow.session import settle
 
 BITS = 64
@@ -19,6 +19,9 @@ SEED = 42
 #: An odd distance is searched with one of so many equal parts of the fingerprint left out.
 PARTS = 4
 
+_SPACED = np.arange(256, dtype=np.uint8)
+_SPACED[list(SPACES)] = 32
+
 
 def _shingle_hashes(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     """XXH64 of each run of ``length`` words joined by single spaces, and its text; shorter texts have one run."""
@@ -29,8 +32,7 @@ def _shingle_hashes(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     change[words.ends] -= 1
     kept |= np.cumsum(change, dtype=np.int8).astype(bool)
     place = np.cumsum(kept) - kept
-    spaced = np.append(words.data, np.uint8(32))
-    spaced[spaced < 33] = 32
+    spaced = _SPACED[np.append(words.data, np.uint8(32))]
     # Texts that touch share the space's place with the next text's first letter; no run crosses texts.
     joined = spaced[kept].tobytes()
     counts = np.diff(words.first)

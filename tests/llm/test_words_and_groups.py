@@ -45,8 +45,9 @@ def plain_simhash(text):
 
 
 def test_fingerprints(spark):
-    got = [r[0] % 2**64 for r in docs(spark, TEXTS).orderBy("doc_id").select(simhash("text")).collect()]
-    assert got == [plain_simhash(t) for t in TEXTS]
+    texts = [*TEXTS, "a\x1fb c\x01d \x0ee f"]  # the last is made up: control characters that belong to words
+    got = [r[0] % 2**64 for r in docs(spark, texts).orderBy("doc_id").select(simhash("text")).collect()]
+    assert got == [plain_simhash(t) for t in texts]
 
 
 def test_links_connect_all_near_fingerprints(spark):
