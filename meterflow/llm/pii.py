@@ -72,9 +72,10 @@ def _context(text: str, span: Column) -> Column:
 def learn_patterns(docs: DataFrame, rounds: int = 3, confidence: float = 0.8, support: int = 3) -> DataFrame:
     """Contexts (``kind``, ``context``) that announce personal data, learned from all ``docs``.
 
-    Every seed and every loose match is an instance with a context. Seeds score 1. In each round a
-    context's score is the mean of its instances', and a loose instance's the mean of its contexts'. A
-    context is kept if it has ``support`` different seeds and a score of ``confidence`` at the end.
+    Every seed and every loose match is an instance with a context. A context is kept if it has ``support``
+    different seeds and its instances' mean score is at least ``confidence``. Seeds score 1. A loose match
+    scores, in each of its contexts, the share of its other contexts that the round before kept. So no
+    context gains from its own matches, nor do doubtful contexts vouch for each other.
     ``docs`` need ``text``, ``_seeds`` and ``_loose``.
     """
     sightings = None
@@ -87,17 +88,15 @@ def learn_patterns(docs: DataFrame, rounds: int = 3, confidence: float = 0.8, su
         )
         sightings = rows if sightings is None else sightings.unionByName(rows)
     sightings = settle(sightings.where("context <> ''").groupBy("kind", "context", "instance").agg(F.max("seed").alias("seed")))
-    scores = sightings.groupBy("kind", "instance").agg(F.max("seed").cast("double").alias("score"))
+    scored = sightings.withColumn("score", F.col("seed").cast("double"))
     for _ in range(rounds):
-        contexts = settle(
-            sightings.join(scores, ["kind", "instance"]).groupBy("kind", "context").agg(F.avg("score").alias("trust"), F.count_if("seed").alias("seeds"))
-        )
-        scores = (
-            sightings.join(contexts, ["kind", "context"])
-            .groupBy("kind", "instance")
-            .agg(F.when(F.max("seed"), F.lit(1.0)).otherwise(F.avg("trust")).alias("score"))
-        )
-    return contexts.where((F.col("trust") >= confidence) & (F.col("seeds") >= support)).select("kind", "context")
+        kept = (F.avg("score") >= confidence) & (F.count_if("seed") >= support)
+        contexts = settle(scored.groupBy("kind", "context").agg(kept.cast("int").alias("kept")))
+        seen = sightings.join(contexts, ["kind", "context"])
+        instances = seen.groupBy("kind", "instance").agg(F.max("seed").alias("known"), F.sum("kept").alias("all_kept"), F.count("*").alias("n"))
+        others = (F.col("all_kept") - F.col("kept")) / F.greatest(F.col("n") - 1, F.lit(1))
+        scored = seen.join(instances, ["kind", "instance"]).withColumn("score", F.when(F.col("known"), 1.0).otherwise(others))
+    return contexts.where("kept = 1").select("kind", "context")
 
 
 def find_personal_data(docs: DataFrame, rounds: int = 3, confidence: float = 0.8, support: int = 3) -> DataFrame:

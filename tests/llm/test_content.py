@@ -89,6 +89,19 @@ def test_contexts_reveal_unseen_identifiers(spark):
     assert found[12] == [("phone", 20)] and found[13] == [] and all(found[i] for i in range(12))
 
 
+def test_doubtful_contexts_reveal_nothing(spark):
+    # Made-up numbers; half of them fail the card check, and those stand after two phrases.
+    def number(i, valid):
+        body = f"4000{i:011d}"
+        total = sum(sum(divmod(int(d) * (2 - k % 2), 10)) for k, d in enumerate(body))
+        return f"{body}{(-total + (not valid)) % 10}"
+
+    rows = [(f"{i} {phrase} {number(i if valid else 50 + i % 10, valid)} today", valid) for i in range(40) for phrase, valid in [(("see order", "the parcel")[i // 10 % 2], i < 20)]]
+    found = find_personal_data(docs(spark, [text for text, _ in rows])).orderBy("doc_id").collect()
+    assert [len(r.seed_spans) for r in found] == [int(valid) for _, valid in rows]
+    assert [r.spans for r in found] == [r.seed_spans for r in found]
+
+
 @pytest.mark.parametrize("frequent", [1 << 20, 3])
 def test_scores_match_counts(spark, monkeypatch, frequent):
     """With few frequent words most counts come from the join, with the same result."""
