@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -18,7 +19,7 @@ from meterflow.session import settle
 #: Word positions that a seed compares. Any 10 words with 2 changed, 9 or 8 with 1, contain a hit of one of them.
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 5, 6), (0, 1, 4, 6, 7))
 SPAN = 8
-#: Shorter items are too common to tell a leak and never match.
+#: Shorter items are too common to tell a leak and never match; a warning counts them.
 SHORTEST = 5
 #: Words of an overlap that must agree in place to the given share; shorter items are compared whole.
 WINDOW = 13
@@ -43,10 +44,12 @@ def _index(items: pa.Array) -> dict:
     hashes, counts, owner = words.hashes(), np.diff(words.first), words.owner()
     keys, places = [], []
     shorts = sorted({int(n) for n in counts if SHORTEST <= n < SPAN})
-    masks = [*MASKS, *(tuple(range(n)) for n in shorts)]
+    # One word of a short item may differ, so each mask leaves one out; the last also fits one word later.
+    short_masks = [(n, tuple(p for p in range(n) if p != out)) for n in shorts for out in range(1, n)]
+    masks = [*MASKS, *(mask for _, mask in short_masks)]
     for kind, mask in enumerate(masks):
         at, key = _seed_keys(words, hashes, mask, kind)
-        wanted = counts[owner[at]] >= SPAN if kind < len(MASKS) else counts[owner[at]] == len(mask)
+        wanted = counts[owner[at]] >= SPAN if kind < len(MASKS) else counts[owner[at]] == short_masks[kind - len(MASKS)][0]
         keys.append(key[wanted])
         places.append(at[wanted])
     keys, places = np.concatenate(keys), np.concatenate(places)
@@ -96,6 +99,7 @@ def _search(texts: pa.Array, index: dict, seen: np.ndarray, share: float) -> tup
     last_good = np.append(first_good[1:], len(which))[: len(kept)] - 1
     shift = begin[kept] - words.first[text[kept]] - (ends - lengths)[kept]
     start, stop = first_windows[first_good] + shift, first_windows[last_good] + window[kept] + shift
+    start, stop = np.maximum(start, 0), np.minimum(stop, np.diff(words.first)[text[kept]])
     agree = total[ends[kept]] - total[(ends - lengths)[kept]]
     order = np.lexsort((start, -agree, item[kept], text[kept]))
     text, item = text[kept][order], item[kept][order]
@@ -125,7 +129,10 @@ def _finder(index: Broadcast, names: pa.Array, share: float) -> Callable[[pa.Arr
 def _finders(items: DataFrame, key: str, share: float) -> Iterator[Column]:
     """For each block of test items, a column with the items found in ``text``: an array of structs."""
     items = settle(items.where(F.col("text").isNotNull()).groupBy("text").agg(F.min(key).alias("item")).withColumn("n", F.regexp_count("text", F.lit(WORD))))
-    blocks = math.ceil((items.agg(F.sum("n")).first()[0] or 0) / BLOCK_WORDS)
+    total, short = items.agg(F.sum("n"), F.count_if(F.col("n").between(1, SHORTEST - 1))).first()
+    if short:
+        warnings.warn(f"{short} test items of fewer than {SHORTEST} words are not searched for", stacklevel=2)
+    blocks = math.ceil((total or 0) / BLOCK_WORDS)
     kind = items.schema["item"].dataType.simpleString()
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).select("item", "text").toArrow()
@@ -146,7 +153,7 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, key: str = "item_id",
     Seeds hash the words under fixed masks that ignore some positions; equal hashes of an item and a text
     mark where to compare. Test items are the query set: they are broadcast in blocks of bounded size, and
     each block scans the documents once. Null and empty texts and items match nothing, nor do items of
-    fewer than five words. Of test items with equal texts the least key is reported. Repeated documents
+    fewer than five words, which a warning counts. Of test items with equal texts the least key is reported. Repeated documents
     are each reported. Input columns with the names of added ones are replaced.
     """
     added = ["item", "start_word", "end_word", "matched_words", "item_words"]

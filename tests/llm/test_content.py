@@ -50,6 +50,17 @@ def test_leaks_with_changed_words(spark):
     assert benchmark_overlaps(df, bench.limit(0)).count() == 0 and benchmark_overlaps(df.limit(0), bench).count() == 0
 
 
+def test_leaks_of_short_items_with_a_changed_word(spark):
+    items = [[f"i{n}w{k}" for k in range(n)] for n in (5, 6, 7)]
+    texts = [" ".join([*lead, *item[:k], "other", *item[k + 1 :]]) for item in items for k in range(len(item)) for lead in ([], ["before"])]
+    cut = [" ".join(items[0][1:]), " ".join(items[0][:-1])]
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)] + [(9, "only three words")], "item_id long, text string")
+    with pytest.warns(UserWarning, match="1 test items of fewer than 5 words"):
+        found = benchmark_overlaps(docs(spark, [*texts, *cut, "i5w0 other i5w2 other i5w4"]), bench).collect()
+    assert sorted(r.doc_id for r in found) == list(range(len(texts + cut)))
+    assert {(r.start_word, r.end_word) for r in found if r.doc_id >= len(texts)} == {(0, 4)}
+
+
 def test_languages_of_mixed_texts(spark):
     rnd = random.Random(5)
     sounds = {"aa": "the ing tion ough", "bb": "sch ung keit über", "cc": "ство ния ова при"}
