@@ -82,14 +82,17 @@ def _best_path(scores: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def learn_languages(docs: DataFrame, sample: int = 20_000) -> dict:
-    """A model from the ``text`` of documents with a ``lang``, drawn by hash to about ``sample`` documents.
+    """A model from the ``text`` of documents with a ``lang``, drawn by hash to about ``sample`` of each language.
+
+    A language with fewer documents gives them all, so a rare one is learned however large the table is.
 
     It holds the frequencies of letter triples and scripts of each language: at most 65,536 numbers each.
     Rows with a null ``lang`` or ``text`` are ignored. Without any labelled row the model knows no language.
     """
     docs = docs.where("lang is not null and text is not null").select("lang", "text")
-    share = sample / max(docs.count(), sample)
-    picked = docs.where(F.pmod(F.xxhash64(F.lit("sample"), "text"), F.lit(1 << 30)) < share * (1 << 30))
+    shares = docs.groupBy("lang").agg((F.lit(sample) / F.count("*")).alias("share"))
+    drawn = F.pmod(F.xxhash64(F.lit("sample"), "text"), F.lit(1 << 30)) < F.col("share") * (1 << 30)
+    picked = docs.join(F.broadcast(shares), "lang").where(drawn).select("lang", "text")
 
     def count(batches):
         sums: dict[str, np.ndarray] = {}

@@ -75,6 +75,11 @@ def test_languages_of_mixed_texts(spark):
     assert {r.lang_pred for r in identify_language(asked, learn_languages(train.limit(0))).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [("common", f"the thing {i}") for i in range(2000)] + [("rare", f"ství {i}") for i in range(3)]
+    assert learn_languages(spark.createDataFrame(rows, "lang string, text string"), sample=20)["names"] == ["common", "rare"]
+
+
 def test_personal_data_in_odd_places(spark):
     # All addresses and numbers are made up for the test.
     cases = {
