@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.llm.decontamination import benchmark_overlaps
+from meterflow.llm.jaccard import similar_groups
 from meterflow.llm.language import identify_language, learn_languages
 from meterflow.llm.mixing import mix_sources
 from meterflow.llm.pii import SEEDS, find_personal_data
@@ -80,3 +81,8 @@ def model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return keys.join(scores, "text_md5").select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of five-word shingles and the group it shares four fifths of them with."""
+    return similar_groups(table(spark, folder, "documents").select("doc_id", "text"))
