@@ -114,8 +114,7 @@ def _in_order(turns: DataFrame, key: str) -> DataFrame:
     return turns.select(F.col(key).alias("key"), F.col("turn").cast("long").alias("turn"), "role", "text", F.md5("text").alias("digest"))
 
 
-def _fault(text: Column, repeated: Column) -> Column:
-    end = F.right(F.rtrim(text, F.lit(_SPACES)), F.lit(1))
+def _fault(end: Column, repeated: Column) -> Column:
     blank = F.coalesce(end == "", F.lit(True))
     return F.when(blank, "blank").when(repeated, "duplicate").when(~end.isin(".", "!", "?"), "truncated")
 
@@ -136,7 +135,8 @@ def plan_repairs(turns: DataFrame, key: str = "conv_id") -> DataFrame:
     rows = _in_order(turns, key)
     copies = Window.partitionBy("key", "role", "digest").orderBy(F.asc_nulls_first("turn"))
     initial = F.coalesce(F.left("role", F.lit(1)), F.lit(" ")).alias("initial")
-    rows = rows.select("key", "turn", "role", "digest", initial, _fault(F.col("text"), F.row_number().over(copies) > 1).alias("fault"))
+    rows = rows.select("key", "turn", "role", "digest", initial, F.right(F.rtrim("text", F.lit(_SPACES)), F.lit(1)).alias("end"))
+    rows = rows.withColumn("fault", _fault(F.col("end"), F.row_number().over(copies) > 1))
     fields = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
     schema = StructType().add(key, turns.schema[key].dataType)
     for name in fields:
