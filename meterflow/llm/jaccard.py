@@ -23,8 +23,8 @@ COMMON = 16
 BLOCK = 4096
 #: Children of a tree's node, and bytes of bitmaps that are compared at once.
 FAN_OUT, STEP_BYTES = 8, 1 << 24
-#: A bitmap has 2**6 to 2**16 bits; in larger sets more tokens share a bit.
-SIGNATURE_BITS = 6, 16
+#: A bitmap has 2**6 to 2**18 bits; in larger sets more tokens share a bit.
+SIGNATURE_BITS = 6, 18
 _HASH_BITS = 56
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -69,7 +69,7 @@ def _set(text: str, length: int, common: Broadcast, percent: int | None = None)
     """A text's shingle set: its size ``n``, an ``id`` that equal sets share, and ``tokens``, rare ones first.
 
     With ``percent``, only those tokens are given of which two sets as alike as that share one, and a
-    ``signature``: a bitmap of all tokens with a power of two of bits, about as many as there are tokens.
+    ``signature``: a bitmap of all tokens with a power of two of bits, about four times as many as tokens.
     """
 
     def solve(texts: pa.Array) -> pa.Array:
@@ -112,7 +112,7 @@ def _set(text: str, length: int, common: Broadcast, percent: int | None = None)
 
 def _signature(tokens: np.ndarray) -> bytes:
     least, most = SIGNATURE_BITS
-    width = 1 << min(max(least, (len(tokens) - 1).bit_length()), most)
+    width = 1 << min(max(least, (4 * len(tokens) - 1).bit_length()), most)
     bits = np.zeros(width, bool)
     bits[tokens & np.uint64(width - 1)] = True
     return np.packbits(bits, bitorder="little").tobytes()
@@ -252,24 +252,27 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80, key: str
     A null key never names a component unless all its members' are null. Other columns are ignored.
 
     Two linked sets share one of the few tokens that come first in each if rare ones come first; these open
-    the groups in which sets meet. First every set is compared with one of its group, which ties large
-    groups of near copies together. In groups where several components are left, a signature tree finds the
+    the groups in which sets meet. First every set is compared with the one of its group that has the fewest rarer
+    tokens. That is often the original of all near copies, so it ties large groups together. In groups where several components are left, a signature tree finds the
     other pairs that may be alike. All pairs found are checked on their whole sets.
     """
     docs = docs.select(F.col(key).alias("key"), "text")
     common = _common(docs, length)
-    sets = settle(docs.select("key", _set("text", length, common, percent).alias("s")).select("key", "s.*"))
-    first = lambda *names: [F.first(name).alias(name) for name in names]
-    unique = sets.where("n > 0").groupBy("id").agg(F.min("key").alias("least"), *first("n", "tokens", "signature"))
-    unique = settle(unique)
-    places, marks = unique.select("id", "least"), unique.select("id", "n", "signature")
-
-    # The smaller of two linked sets has the shared token among still fewer: there it leads.
-    leads = F.col("at") <= F.col("n") - F.ceil(F.col("n") * 2 * percent / (100 + percent) - 1e-9)
-    rows = unique.select("id", "n", F.posexplode("tokens").alias("at", "token")).select("id", "n", "token", leads.alias("leads"))
+    first = [F.first(f"s.{name}").alias(name) for name in ("n", "tokens", "signature")]
+    sets = docs.select("key", _set("text", length, common, percent).alias("s")).where("s.n > 0")
+    sets = settle(sets.groupBy(F.col("s.id").alias("id")).agg(F.min("key").alias("least"), *first))
+    places, marks = sets.select("id", "least"), sets.select("id", "n", "signature")
+
+    # The smaller of two linked sets has the shared token among still fewer: up to 0 it leads.
+    late = F.col("at") - F.col("n") + F.ceil(F.col("n") * 2 * percent / (100 + percent) - 1e-9)
+    rows = sets.select("id", "n", F.posexplode("tokens").alias("at", "token")).select("id", "token", late.cast("int").alias("late"))
     group = Window.partitionBy("token")
-    rows = rows.withColumns({"hub": F.min("id").over(group), "top": F.max("id").over(group), "led": F.max("leads").over(group)})
-    rows = settle(rows.where("led and hub < top").select("token", "id", "n", "leads", "hub"))
+    rows = rows.withColumns({"members": F.bit_xor("id").over(group), "met": F.count("id").over(group)}).where("met > 1")
+    # Tokens that open the same group count as one.
+    rows = rows.groupBy("members", "id").agg(F.min("late").alias("late"))
+    group = Window.partitionBy("members")
+    rows = rows.withColumn("hub", F.min(F.struct("late", "id")).over(group)).where("hub.late <= 0")
+    rows = settle(rows.select("members", "id", (F.col("late") <= 0).alias("leads"), F.col("hub.id").alias("hub")))
 
     pairs = rows.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
     sides = pairs.join(marks.select(F.col("id").alias("a_id"), F.struct("n", "signature").alias("a_")), F.col("a") == F.col("a_id"))
@@ -279,28 +282,31 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80, key: str
     roots = components(links)
     rest = rows.where("id <> hub").join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
     rest = rest.withColumns({"low": F.min("root").over(group), "high": F.max("root").over(group), "led": F.max("leads").over(group)})
-    rest = rest.where("led and low < high").join(marks.select("id", "signature"), "id")
-    more = _links(_tree_pairs(rest, percent), docs, places, length, common, percent)
+    more = _links(_tree_pairs(rest.where("led and low < high"), marks, percent), docs, places, length, common, percent)
 
     roots = components(links.union(more))
     named = places.join(roots, F.col("id") == F.col("node"), "left").select("id", F.coalesce("root", "id").alias("root"), "least")
     names = named.groupBy("root").agg(F.min("least").alias("component_id"))
     named = named.join(names, "root").select("id", "component_id")
+    # Computing the ids again is cheaper than keeping the sets of all copies.
+    own = docs.select("key", _set("text", length, common, 100).alias("s")).select("key", "s.id", "s.n")
     alone = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("key"))
-    return sets.select("key", "id", "n").join(named, "id", "left").select(F.col("key").alias(key), F.col("n").alias("n_shingles"), alone.alias("component_id"))
+    return own.join(named, "id", "left").select(F.col("key").alias(key), F.col("n").alias("n_shingles"), alone.alias("component_id"))
 
 
-def _tree_pairs(rows: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components that meet at a ``token`` and may be alike.
+def _tree_pairs(rows: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components that meet in a group (``members``) and may be alike.
 
     A large group is cut into blocks by size. Blocks are the upper nodes of its tree: two meet only if
     their sizes allow it, and each meeting is a task's work of bounded size.
     """
-    by_size = Window.partitionBy("token").orderBy("n", "id")
+    by_size = Window.partitionBy("members").orderBy("n", "id")
+    rows = rows.select("members", "id", "root", "leads").join(marks.select("id", "n"), "id")
     rows = settle(rows.withColumn("block", F.floor((F.row_number().over(by_size) - 1) / BLOCK)))
-    blocks = rows.groupBy("token", "block").agg(F.min("n").alias("low"), F.max("n").alias("high"), F.max("leads").alias("led"))
-    other = blocks.select("token", F.col("block").alias("with"), F.col("low").alias("least"))
-    met = blocks.join(other, "token").where((F.col("with") >= F.col("block")) & F.col("led") & (100 * F.col("high") >= percent * F.col("least")))
-    met = met.select("token", F.xxhash64("token", "block", "with").alias("meeting"), F.explode(F.array_distinct(F.array("block", "with"))).alias("block"))
-    rows = rows.join(met, ["token", "block"]).select("meeting", "block", "id", "root", "n", "leads", "signature")
+    blocks = rows.groupBy("members", "block").agg(F.min("n").alias("low"), F.max("n").alias("high"), F.max("leads").alias("led"))
+    other = blocks.select("members", F.col("block").alias("with"), F.col("low").alias("least"))
+    met = blocks.join(other, "members").where((F.col("with") >= F.col("block")) & F.col("led") & (100 * F.col("high") >= percent * F.col("least")))
+    met = met.select("members", F.xxhash64("members", "block", "with").alias("meeting"), F.explode(F.array_distinct(F.array("block", "with"))).alias("block"))
+    rows = rows.join(met, ["members", "block"]).join(marks.select("id", "signature"), "id")
+    rows = rows.select("meeting", "block", "id", "root", "n", "leads", "signature")
     return rows.repartition("meeting").sortWithinPartitions("meeting", "n").mapInArrow(_meetings(percent), "a long, b long").distinct()
