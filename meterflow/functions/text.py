@@ -14,7 +14,8 @@ WHITE_SPACE_CLASS = (
     "[\\t\\n\\x0b\\x0c\\r\\x1c-\\x1f \\x85\\xa0\\u1680\\u2000-\\u200a"
     "\\u2028\\u2029\\u202f\\u205f\\u3000]"
 )
-_EDGE_SPACE = f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+\\z"
+# Each run of white space is tried once, from its start, so long runs inside a text cost little.
+_EDGE_SPACE = f"^{WHITE_SPACE_CLASS}++|(?<!{WHITE_SPACE_CLASS}){WHITE_SPACE_CLASS}++\\z"
 
 CACHE_KEY_PREFIX = "city:"
 

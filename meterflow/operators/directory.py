@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.functions.strict_json import parse_whole_json
+from meterflow.functions.strict_json import is_one_value, json_members
 from meterflow.functions.text import strip_unicode_space
 from meterflow.operators.ordering import RangeBuckets, global_positions, range_buckets
 from meterflow.sources.schemas import IMPORT_CITY, IMPORT_CODE
@@ -96,28 +96,21 @@ def import_as_writes(clean: DataFrame) -> DataFrame:
 _STRING = "STRING"
 
 
-def _member_type(v: Column, member: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(v, f"$.{member}", "variant"))
-
-
 def parse_writes(writes: DataFrame) -> DataFrame:
     """Decode raw write bodies: ``seq, received_at, body, name, country_code, reason``.
 
     A body is valid when it is a JSON object whose ``name`` and
     ``country_code`` members are both JSON strings (empty strings pass, other
-    members are ignored). ``reason`` is null for valid bodies. Repeated
+    members are ignored, the last of a repeated member counts). ``reason`` is null for valid bodies. Repeated
     deliveries of a seq are identical rows and are kept once.
     """
     distinct = writes.dropDuplicates(["seq"])
-    v = parse_whole_json(F.col("body"))
-    parsed = distinct.withColumn("_v", v)
-    top = F.schema_of_variant(F.col("_v"))
-    name_t = _member_type(F.col("_v"), "name")
-    code_t = _member_type(F.col("_v"), "country_code")
+    parsed = distinct.withColumn("_v", json_members(F.col("body"), "name", "country_code"))
+    name_t = F.schema_of_variant("_v.name")
+    code_t = F.schema_of_variant("_v.country_code")
     reason = (
         F.when(F.col("body").isNull(), F.lit("empty body"))
-        .when(F.col("_v").isNull(), F.lit("not valid JSON"))
-        .when(~top.startswith("OBJECT"), F.lit("not a JSON object"))
+        .when(F.col("_v").isNull(), F.when(is_one_value(F.col("body")), "not a JSON object").otherwise("not valid JSON"))
         .when(name_t.isNull(), F.lit("missing name"))
         .when(code_t.isNull(), F.lit("missing country_code"))
         .when(~name_t.eqNullSafe(F.lit(_STRING)), F.concat(F.lit("name is "), F.lower(name_t)))
@@ -127,8 +120,8 @@ def parse_writes(writes: DataFrame) -> DataFrame:
         F.col("seq").cast("bigint").alias("seq"),
         F.col("received_at").cast("timestamp_ntz").alias("received_at"),
         "body",
-        F.try_variant_get(F.col("_v"), "$.name", "string").alias("name"),
-        F.try_variant_get(F.col("_v"), "$.country_code", "string").alias("country_code"),
+        F.try_variant_get(F.col("_v.name"), "$", "string").alias("name"),
+        F.try_variant_get(F.col("_v.country_code"), "$", "string").alias("country_code"),
         reason.alias("reason"),
     )
 

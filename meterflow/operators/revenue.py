@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.functions.money import minor_to_toman, round_money
+from meterflow.functions.money import LARGEST_AMOUNT, minor_to_toman, round_money
 from meterflow.functions.timefmt import format_day, format_quarter, parse_record_time
 from meterflow.sources.schemas import USAGE_FIELD_NAMES
 
@@ -38,8 +38,8 @@ PAY_TYPE_COLUMN = "Pay_type"
 PAY_TYPE_HEADER = "Pay type"
 
 
-def _non_finite(amount: Column) -> Column:
-    return F.isnan(amount) | (F.abs(amount) == F.lit(float("inf")))
+def _beyond_money(amount: Column) -> Column:
+    return F.isnan(amount) | (F.abs(amount) > LARGEST_AMOUNT)
 
 
 def with_status(usage: DataFrame) -> DataFrame:
@@ -47,15 +47,15 @@ def with_status(usage: DataFrame) -> DataFrame:
 
     A null or empty ``RECORD_DATE`` is dropped silently (no_time), as a
     window drops a null time; any other text that is not an exact, real
-    ``yyyy/MM/dd HH:mm:ss`` is a bad time; a NaN or infinite amount is a bad
-    amount. Null amounts are accepted.
+    ``yyyy/MM/dd HH:mm:ss`` is a bad time; a NaN or infinite amount, or one
+    too large for any sum, is a bad amount. Null amounts are accepted.
     """
     rd = F.col("RECORD_DATE")
     event_time = parse_record_time(rd)
     status = (
         F.when(rd.isNull() | (rd == ""), F.lit(NO_TIME))
         .when(event_time.isNull(), F.lit(BAD_TIME))
-        .when(_non_finite(F.col("DEBIT_AMOUNT_42")), F.lit(BAD_AMOUNT))
+        .when(_beyond_money(F.col("DEBIT_AMOUNT_42")), F.lit(BAD_AMOUNT))
         .otherwise(F.lit(ACCEPTED))
     )
     return usage.withColumn("event_time", event_time).withColumn("_status", status)

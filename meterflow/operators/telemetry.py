@@ -12,42 +12,38 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.functions.strict_json import parse_whole_json
+from meterflow.functions.strict_json import is_one_value, json_members
 from meterflow.operators.access import latency_quantiles
 
 QUARTER = "15 minutes"
 # Variant types a JSON number parses to.
 _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
 STATUSES = ("Hit", "Miss")
-
-
-def _type_of(v: Column, member: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(v, f"$.{member}", "variant"))
+MEMBERS = ("response_time_ms", "cache_status", "cache_hit_percentage")
 
 
 def classify_messages(topic: DataFrame) -> DataFrame:
     """Distinct messages with parsed members and ``reason`` (null when valid)."""
     distinct = topic.dropDuplicates(["topic", "partition", "offset"])
     v = F.col("_v")
-    rt_t, st_t, pct_t = _type_of(v, "response_time_ms"), _type_of(v, "cache_status"), _type_of(v, "cache_hit_percentage")
-    status = F.try_variant_get(v, "$.cache_status", "string")
+    rt_t, st_t, pct_t = (F.schema_of_variant(v[member]) for member in MEMBERS)
+    status = F.try_variant_get(v["cache_status"], "$", "string")
     reason = (
         F.when(F.col("value").isNull(), F.lit("null value"))
-        .when(v.isNull(), F.lit("not valid JSON"))
-        .when(~F.schema_of_variant(v).startswith("OBJECT"), F.lit("not a JSON object"))
+        .when(v.isNull(), F.when(is_one_value(F.col("value")), "not a JSON object").otherwise("not valid JSON"))
         .when(~F.coalesce(st_t == "STRING", F.lit(False)) | ~status.isin(*STATUSES), F.lit("bad cache_status"))
         .when(~F.coalesce(rt_t.rlike(_NUMBER_TYPE), F.lit(False)), F.lit("bad response_time_ms"))
         .when(~F.coalesce(pct_t.rlike(_NUMBER_TYPE), F.lit(False)), F.lit("bad cache_hit_percentage"))
     )
-    return distinct.withColumn("_v", parse_whole_json(F.col("value"))).select(
+    return distinct.withColumn("_v", json_members(F.col("value"), *MEMBERS)).select(
         "topic",
         F.col("partition").cast("int").alias("partition"),
         F.col("offset").cast("bigint").alias("offset"),
         F.col("timestamp").cast("timestamp_ntz").alias("timestamp"),
         "value",
-        F.try_variant_get(v, "$.response_time_ms", "double").alias("response_time_ms"),
+        F.try_variant_get(v["response_time_ms"], "$", "double").alias("response_time_ms"),
         status.alias("cache_status"),
-        F.try_variant_get(v, "$.cache_hit_percentage", "double").alias("cache_hit_percentage"),
+        F.try_variant_get(v["cache_hit_percentage"], "$", "double").alias("cache_hit_percentage"),
         reason.alias("reason"),
     )
 

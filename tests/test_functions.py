@@ -24,6 +24,11 @@ def test_strip_matches_python(spark):
         assert got[i] == t.strip(), repr(t)
 
 
+def test_strip_long_inner_runs_in_linear_time(spark):
+    text = "a" + " " * 300_000 + "b"
+    assert spark.createDataFrame([(f" {text}\n",)], "t string").select(strip_unicode_space(F.col("t"))).first()[0] == text
+
+
 def test_percentage_half_even(spark):
     cases = [(1, 32, 3.12), (3, 32, 9.38), (1, 3, 33.33), (2, 3, 66.67), (0, 5, 0.0), (5, 5, 100.0), (1, 8, 12.5), (1, 0, None)]
     df = spark.createDataFrame([(a, b) for a, b, _ in cases], "a long, b long")
