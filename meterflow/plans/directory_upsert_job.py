@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.operators import directory as dr
@@ -22,7 +22,8 @@ from meterflow.sources.directory import read_directory, write_directory
 from meterflow.sources.reports import write_quarantine
 
 
-def run_upsert(spark: SparkSession, writes_path: str, directory_path: str, out_path: str, rejects_path: str) -> None:
+def run_upsert(spark: SparkSession, writes_path: str, directory_path: str, out_path: str, rejects_path: str) -> DataFrame:
+    """Write the new snapshot and the rejects; returns the valid writes."""
     writes = spark.read.parquet(writes_path)
     parsed = settle(dr.parse_writes(writes))
     write_quarantine(parsed.where(F.col("reason").isNotNull()).select("seq", "received_at", "body", "reason"), rejects_path)
@@ -30,6 +31,7 @@ def run_upsert(spark: SparkSession, writes_path: str, directory_path: str, out_p
     directory = read_directory(spark, directory_path)
     new = dr.upsert(directory, dr.latest_writes(valid), dr.write_buckets(writes))
     write_directory(new, out_path, read_from=directory_path)
+    return valid
 
 
 def main(argv: list[str] | None = None) -> None:
