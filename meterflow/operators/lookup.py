@@ -207,8 +207,11 @@ def lookup_resolve(requests: DataFrame, directory: DataFrame) -> DataFrame:
 def lookup_exact(requests: DataFrame, directory: DataFrame) -> DataFrame:
     """Plain requests that match, with the winning row."""
     plain = requests.where(~is_pattern(F.col("city")))
-    keys = directory_keys(directory)
-    joined = plain.join(keys, F.lower(plain["city"]) == keys["lname"], "inner")
+    # With the hash as a second key the aggregated names are shuffled for the join, and only between two
+    # shuffles does Spark split the partition of a name that very many requests share.
+    keys = directory_keys(directory).withColumn("_hash", F.xxhash64("lname"))
+    city = F.lower(plain["city"])
+    joined = plain.join(keys, (F.xxhash64(city) == keys["_hash"]) & (city == keys["lname"]), "inner")
     return joined.select(
         "seq", "city", F.col(f"{_WINNER}.id").alias("id"), F.col(f"{_WINNER}.name").alias("name"),
         F.col(f"{_WINNER}.country_code").alias("country_code"),

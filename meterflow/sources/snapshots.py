@@ -57,3 +57,25 @@ def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
 
 def write_version(df: DataFrame, root: str, version: int) -> None:
     df.write.mode("overwrite").parquet(version_path(root, version))
+
+
+class RecentVersions:
+    """Writes the versions of one table and keeps the latest ``keep`` of those it wrote.
+
+    Versions of earlier runs stay: only folders that this object made are removed.
+    """
+
+    def __init__(self, root: str, keep: int) -> None:
+        if keep < 2:
+            raise ValueError("a retried batch reads the version before its own, so two must stay")
+        self.root, self.keep, self._own = root.rstrip("/"), keep, []
+
+    def write(self, df: DataFrame, version: int) -> None:
+        spark, path = df.sparkSession, version_path(self.root, version)
+        mine = version in self._own or not exists(spark, path)
+        write_version(df, self.root, version)
+        if mine:
+            self._own = [*(v for v in self._own if v != version), version]
+        while len(self._own) > self.keep:
+            fs, old, _ = _fs(spark, version_path(self.root, self._own.pop(0)))
+            fs.delete(old, True)

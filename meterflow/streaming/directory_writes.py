@@ -9,7 +9,7 @@ directory), applies its valid writes in seq order and writes snapshot
 ``version=<batch>``. A snapshot also keeps each name's last applied seq, so a
 write delivered again in a later batch is recognised and skipped. A retried
 batch recomputes the same snapshot from the same inputs; the snapshot it read
-is never touched.
+is not touched; a running stream removes the oldest ones it wrote itself.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ from meterflow.session import build_session
 from meterflow.sources import snapshots
 from meterflow.sources.directory import read_directory
 
+#: Snapshots that a running stream keeps of those it wrote, for readers that have just opened one.
+KEPT_SNAPSHOTS = 10
 WRITE_SCHEMA = "seq bigint, received_at timestamp_ntz, body string"
 
 
@@ -37,8 +39,10 @@ def _state(spark: SparkSession, snapshots_root: str, initial: str, batch_id: int
 
 
 def apply_write_batch(
-    spark: SparkSession, batch: DataFrame, batch_id: int, initial: str, snapshots_root: str, quarantine_root: str
+    spark: SparkSession, batch: DataFrame, batch_id: int, initial: str, snapshots_root: str, quarantine_root: str,
+    written: snapshots.RecentVersions | None = None,
 ) -> None:
+    written = written or snapshots.RecentVersions(snapshots_root, KEPT_SNAPSHOTS)
     state = _state(spark, snapshots_root, initial, batch_id)
     parsed = dr.parse_writes(batch).persist()
     try:
@@ -47,7 +51,7 @@ def apply_write_batch(
         valid = parsed.where(F.col("reason").isNull())
         merged = merge_writes(state, dr.latest_writes(valid)).persist()
         try:
-            snapshots.write_version(number_new_names(merged, dr.write_buckets(valid)), snapshots_root, batch_id)
+            written.write(number_new_names(merged, dr.write_buckets(valid)), batch_id)
         finally:
             merged.unpersist()
     finally:
@@ -93,9 +97,10 @@ def start_directory_writes(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     writes = reader.parquet(source)
+    written = snapshots.RecentVersions(snapshots_root, KEPT_SNAPSHOTS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_write_batch(spark, batch, batch_id, initial, snapshots_root, quarantine_root)
+        apply_write_batch(spark, batch, batch_id, initial, snapshots_root, quarantine_root, written)
 
     writer = writes.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     if available_now:
