@@ -107,7 +107,8 @@ def _set(text: str, length: int, common: Broadcast, percent: int | None = None)
         return pa.StructArray.from_arrays(columns, ["id", "n", "tokens", "signature"][: len(columns)])
 
     more = "" if percent is None else ",signature:binary"
-    return F.arrow_udf(solve, f"struct<id:long,n:long,tokens:array<long>{more}>")(text)
+    # Spark would copy a deterministic function into filters on its result, and compute it for texts that a join drops.
+    return F.arrow_udf(solve, f"struct<id:long,n:long,tokens:array<long>{more}>").asNondeterministic()(text)
 
 
 def _signature(tokens: np.ndarray) -> bytes:
@@ -230,11 +231,41 @@ def _may_be_alike(percent: int) -> Column:
     return F.arrow_udf(solve, "boolean")("a_.signature", "a_.n", "b_.signature", "b_.n")
 
 
-def _links(pairs: DataFrame, docs: DataFrame, places: DataFrame, length: int, common: Broadcast, percent: int) -> DataFrame:
+def _first_tokens_allow(percent: int) -> Column:
+    """Whether the first tokens of ``a_`` and ``b_``, of which they may share all that follow, leave them alike.
+
+    Near copies differ in rare tokens, which come first, so this tells almost all that are not alike.
+    """
+
+    def parts(tokens: pa.Array) -> list[np.ndarray]:
+        return np.split(tokens.flatten().to_numpy(), np.cumsum(tokens.value_lengths().to_numpy())[:-1])
+
+    def solve(left: pa.Array, n: pa.Array, right: pa.Array, m: pa.Array) -> pa.Array:
+        n, m, shared = n.to_numpy(), m.to_numpy(), []
+        for a, size, b, other in zip(parts(left), n.tolist(), parts(right), m.tolist()):
+            last = min(a[-1], b[-1])  # up to here all tokens of both are known
+            a, b = (tokens[: np.searchsorted(tokens, last, side="right")] for tokens in (a, b))
+            known = np.sort(np.concatenate([a, b]))
+            shared.append(np.count_nonzero(known[1:] == known[:-1]) + min(size - len(a), other - len(b)))
+        return pa.array(_enough(np.array(shared, np.int64), n, m, percent))
+
+    return F.arrow_udf(solve, "boolean")("a_.tokens", "a_.n", "b_.tokens", "b_.n")
+
+
+def _with_sides(pairs: DataFrame, sets: DataFrame, *names: str) -> DataFrame:
+    """``pairs`` with the named columns of both sets as structs ``a_`` and ``b_``."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("id").alias(side), F.struct(*names).alias(f"{side}_")), side)
+    return pairs
+
+
+def _links(pairs: DataFrame, docs: DataFrame, sets: DataFrame, length: int, common: Broadcast, percent: int) -> DataFrame:
     """Those ``pairs`` (``a``, ``b``) of sets that are alike, by their whole sets, which are read from the texts again."""
     pairs = settle(pairs)
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    wanted = settle(places.join(ids, "id", "left_semi").select(F.col("least").alias("_least")).distinct())
+    ids = lambda pairs: pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    near = _with_sides(pairs, sets.join(small(settle(ids(pairs))), "id", "left_semi"), "n", "tokens")
+    pairs = settle(near.where(_first_tokens_allow(percent)).select("a", "b"))
+    wanted = settle(sets.join(ids(pairs), "id", "left_semi").select(F.col("least").alias("_least")).distinct())
     texts = docs.join(small(wanted), F.col("key").eqNullSafe(F.col("_least")), "left_semi")
     sets = texts.select(_set("text", length, common).alias("s")).groupBy(F.col("s.id").alias("id")).agg(F.first("s.tokens").alias("tokens"))
     found = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
@@ -275,14 +306,13 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80, key: str
     rows = settle(rows.select("members", "id", (F.col("late") <= 0).alias("leads"), F.col("hub.id").alias("hub")))
 
     pairs = rows.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
-    sides = pairs.join(marks.select(F.col("id").alias("a_id"), F.struct("n", "signature").alias("a_")), F.col("a") == F.col("a_id"))
-    sides = sides.join(marks.select(F.col("id").alias("b_id"), F.struct("n", "signature").alias("b_")), F.col("b") == F.col("b_id"))
-    links = settle(_links(sides.where(_may_be_alike(percent)).select("a", "b"), docs, places, length, common, percent))
+    pairs = _with_sides(pairs, marks, "n", "signature").where(_may_be_alike(percent)).select("a", "b")
+    links = settle(_links(pairs, docs, sets, length, common, percent))
 
     roots = components(links)
     rest = rows.where("id <> hub").join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
     rest = rest.withColumns({"low": F.min("root").over(group), "high": F.max("root").over(group), "led": F.max("leads").over(group)})
-    more = _links(_tree_pairs(rest.where("led and low < high"), marks, percent), docs, places, length, common, percent)
+    more = _links(_tree_pairs(rest.where("led and low < high"), marks, percent), docs, sets, length, common, percent)
 
     roots = components(links.union(more))
     named = places.join(roots, F.col("id") == F.col("node"), "left").select("id", F.coalesce("root", "id").alias("root"), "least")
