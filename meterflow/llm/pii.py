@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,114 +30,165 @@ LOOSE = {
 _HINTS = {"email": "@", "ip": "[0-9]", "card": "[0-9]", "phone": "[0-9]"}
 _MARK, _OTHER = "\x01", "\x02"
 _SPAN = "struct<start:int,rank:int,end:int,kind:string>"
+#: A match with what learning needs: whether it is exact, the words before it and a hash of the identifier.
+_FOUND = "struct<start:int,rank:int,end:int,kind:string,seed:boolean,context:string,instance:bigint>"
 _CONTEXT_CHARS = 60
+#: Arrays are worked through in blocks of this many elements, so that thousands of matches in a text stay cheap.
+_BLOCK = 200
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it occurs."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _blocks(items: Column) -> Column:
+    last = lambda bound: F.floor(F.greatest(F.size(bound) - 1, F.lit(0)) / _BLOCK).cast("int")
+    return _let(items, lambda bound: F.transform(F.sequence(F.lit(0), last(bound)), lambda i: F.slice(bound, i * _BLOCK + 1, F.lit(_BLOCK))))
+
+
+def _scan(items: Column, carry: Column, step: Callable[[Column, Column], tuple[Column, Column]], kind: str) -> Column:
+    """Walk over ``items``: ``step(carry, item)`` gives the next carry and an array of what the item adds."""
+    nothing = F.array().cast(f"array<{kind}>")
+
+    def one(state: Column, item: Column) -> Column:
+        after, added = step(state["carry"], item)
+        return F.struct(after.alias("carry"), F.concat(state["out"], added).alias("out"))
+
+    def block(state: Column, part: Column) -> Column:
+        walked = F.aggregate(part, F.struct(state["carry"].alias("carry"), nothing.alias("out")), one)
+        return _let(walked, lambda w: F.struct(w["carry"].alias("carry"), F.concat(state["out"], F.array(w["out"])).alias("out")))
+
+    start = F.struct(carry.alias("carry"), F.array().cast(f"array<array<{kind}>>").alias("out"))
+    return F.aggregate(_blocks(items), start, block, lambda state: F.flatten(state["out"]))
 
 
-def _matches(text: Column, kind: str, pattern: str) -> Column:
-    """Spans of all matches, in order: they are marked, the text is split there and lengths are added up."""
+def _context(before: Column) -> Column:
+    """The last two words and what follows them, with A-Z in lower case and digits as 0."""
+    words = F.regexp_extract(before, r"(\S+\s+\S+\s*|^\s*\S+\s*)$", 1)
+    return F.regexp_replace(F.lower(words), "[0-9]", "0")
+
+
+def _matches(text: Column, kind: str, pattern: str, seed: bool) -> Column:
+    """All matches, in order: they are marked, the text is split there and lengths are added up."""
     marked = F.regexp_replace(F.translate(text, _MARK, _OTHER), pattern, f"{_MARK}$0{_MARK}")
-    rank = list(SEEDS).index(kind)
-    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
+    nothing = F.array().cast(f"array<{_FOUND}>")
 
-    def step(state: Column, piece: Column) -> Column:
+    def step(state: Column, piece: Column) -> tuple[Column, Column]:
         end = state["at"] + F.length(piece)
         valid = state["inside"]
         if pattern == SEEDS["ip"]:
             valid = valid & piece.rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$")
         elif pattern == SEEDS["card"]:
             valid = valid & F.call_function("luhn_check", F.translate(piece, " -", ""))
-        span = F.struct(state["at"].alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"))
-        spans = F.when(valid, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-        return F.struct(end.alias("at"), (~state["inside"]).alias("inside"), spans.alias("spans"))
+        # Numbers are the same however they are grouped.
+        plain = F.translate(piece, " ().+-", "") if kind in ("card", "phone") else F.lower(piece)
+        found = F.struct(
+            state["at"].alias("start"), F.lit(list(SEEDS).index(kind)).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"),
+            F.lit(seed).alias("seed"), _context(state["before"]).alias("context"), F.xxhash64(plain).alias("instance"),
+        )
+        before = F.right(F.concat(state["before"], F.right(piece, F.lit(_CONTEXT_CHARS))), F.lit(_CONTEXT_CHARS))
+        after = F.struct(end.alias("at"), (~state["inside"]).alias("inside"), before.alias("before"))
+        return after, F.when(valid, F.array(found)).otherwise(nothing)
 
-    found = F.aggregate(F.split(marked, _MARK), start, step, lambda state: state["spans"])
-    return F.when(text.rlike(_HINTS[kind]) & text.rlike(pattern), found).otherwise(F.array().cast(f"array<{_SPAN}>"))
+    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), F.lit("").alias("before"))
+    found = _scan(F.split(marked, _MARK), start, step, _FOUND)
+    return F.when(text.rlike(_HINTS[kind]) & text.rlike(pattern), found).otherwise(nothing)
 
 
-def _all_matches(text: str, patterns: dict[str, str]) -> Column:
+def _all_matches(text: str) -> Column:
+    """Every exact match, and the loose ones that touch none of them, in order of start."""
     whole = F.coalesce(F.col(text), F.lit(""))
-    return F.array_sort(F.concat(*(_matches(whole, kind, pattern) for kind, pattern in patterns.items())))
+    exact = [_matches(whole, kind, pattern, True) for kind, pattern in SEEDS.items()]
+    loose = [_matches(whole, kind, pattern, False) for kind, pattern in LOOSE.items()]
+    keep = lambda found, free: F.when(found["seed"] | free, F.array(found)).otherwise(F.array().cast(f"array<{_FOUND}>"))
 
+    def after_seeds(reach: Column, found: Column) -> tuple[Column, Column]:
+        return F.when(found["seed"], F.greatest(reach, found["end"])).otherwise(reach), keep(found, found["start"] >= reach)
 
-def _overlaps(span: Column, others: Column) -> Column:
-    return F.exists(others, lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
+    def before_seeds(following: Column, found: Column) -> tuple[Column, Column]:
+        return F.when(found["seed"], found["start"]).otherwise(following), keep(found, found["end"] <= following)
 
-
-def _context(text: str, span: Column) -> Column:
-    """The two words before a span and what stands between, with A-Z in lower case and digits as 0."""
-    size = F.least(span["start"], F.lit(_CONTEXT_CHARS))
-    before = F.substring(text, span["start"] - size + 1, size)
-    words = F.regexp_extract(before, r"(\S+\s+\S+\s*|^\s*\S+\s*)$", 1)
-    return F.regexp_replace(F.lower(words), "[0-9]", "0")
+    forward = _scan(F.array_sort(F.concat(*exact, *loose)), F.lit(0), after_seeds, _FOUND)
+    return F.reverse(_scan(F.reverse(forward), F.lit(2**31 - 1), before_seeds, _FOUND))
 
 
-def learn_patterns(docs: DataFrame, rounds: int = 3, confidence: float = 0.8, support: int = 3) -> DataFrame:
-    """Contexts (``kind``, ``context``) that announce personal data, learned from all ``docs``.
+def learn_patterns(found: DataFrame, rounds: int = 3, confidence: float = 0.8, support: int = 3, doubt: float = 0.25) -> DataFrame:
+    """Contexts (``kind``, ``context``) that announce personal data, learned from all matches in ``found``.
 
-    Every seed and every loose match is an instance with a context. A context is kept if it has ``support``
-    different seeds and its instances' mean score is at least ``confidence``. Seeds score 1. A loose match
-    scores, in each of its contexts, the share of its other contexts that the round before kept. So no
-    context gains from its own matches, nor do doubtful contexts vouch for each other.
-    ``docs`` need ``text``, ``_seeds`` and ``_loose``.
+    Identifiers and the contexts in which they stand form a graph, scored in ``rounds``. An exact match scores
+    1 in all its contexts. A loose one scores, in each context, the share of its other contexts that the round
+    before kept, so no context gains from its own matches. A context is kept if its different identifiers'
+    scores add up to ``support`` and make up ``confidence`` of their weights. Identifiers without any score
+    weigh ``doubt``, but 1 if they fail the check digit of their kind. So contexts spread from exact matches
+    to identifiers that no pattern describes, and from these to contexts without exact matches.
+    ``found`` needs ``kind``, ``context``, ``instance`` and ``seed``.
     """
-    sightings = None
-    for column, seed in (("_seeds", True), ("_loose", False)):
-        rows = docs.where(F.size(column) > 0).select("text", F.explode(column).alias("span")).select(
-            F.col("span.kind").alias("kind"),
-            _context("text", F.col("span")).alias("context"),
-            F.xxhash64(F.substring("text", F.col("span.start") + 1, F.col("span.end") - F.col("span.start"))).alias("instance"),
-            F.lit(seed).alias("seed"),
-        )
-        sightings = rows if sightings is None else sightings.unionByName(rows)
-    sightings = settle(sightings.where("context <> ''").groupBy("kind", "context", "instance").agg(F.max("seed").alias("seed")))
-    scored = sightings.withColumn("score", F.col("seed").cast("double"))
+    sightings = settle(found.where("context <> ''").groupBy("kind", "context", "instance").agg(F.max("seed").alias("seed")))
+    known = sightings.groupBy("kind", "instance").agg(F.max("seed").alias("known"), F.count("*").alias("n"))
+    sightings = settle(sightings.join(known, ["kind", "instance"]))
+    scored = sightings.withColumn("score", F.col("known").cast("double"))
+    least = F.when(F.col("kind") == "card", 1.0).otherwise(doubt)
     for _ in range(rounds):
-        kept = (F.avg("score") >= confidence) & (F.count_if("seed") >= support)
+        total = F.sum("score")
+        kept = (total >= support - 1e-9) & (total >= (confidence - 1e-9) * F.sum(F.col("score") + least * (1 - F.col("score"))))
         contexts = settle(scored.groupBy("kind", "context").agg(kept.cast("int").alias("kept")))
         seen = sightings.join(contexts, ["kind", "context"])
-        instances = seen.groupBy("kind", "instance").agg(F.max("seed").alias("known"), F.sum("kept").alias("all_kept"), F.count("*").alias("n"))
-        others = (F.col("all_kept") - F.col("kept")) / F.greatest(F.col("n") - 1, F.lit(1))
-        scored = seen.join(instances, ["kind", "instance"]).withColumn("score", F.when(F.col("known"), 1.0).otherwise(others))
+        shared = seen.where("not known and n > 1").groupBy("kind", "instance").agg(F.sum("kept").alias("all_kept"))
+        others = (F.coalesce("all_kept", F.lit(0)) - F.col("kept")) / (F.col("n") - 1)
+        score = F.when(F.col("known"), 1.0).when(F.col("n") > 1, others).otherwise(0.0)
+        scored = seen.join(shared, ["kind", "instance"], "left").withColumn("score", score)
     return contexts.where("kept = 1").select("kind", "context")
 
 
-def find_personal_data(docs: DataFrame, rounds: int = 3, confidence: float = 0.8, support: int = 3) -> DataFrame:
+def find_personal_data(docs: DataFrame, rounds: int = 3, confidence: float = 0.8, support: int = 3, doubt: float = 0.25) -> DataFrame:
     """Add ``seed_spans`` and ``spans``: where each text has an e-mail address, IP address, card or phone number.
 
     Spans are arrays of ``start``, ``rank``, ``end``, ``kind`` in order of start (code points, end exclusive).
     Seed spans match the kind's exact pattern and check. ``spans`` also has looser matches that stand in
     contexts which, over all documents, nearly always announce such data, and that touch no seed.
+    ``learn_patterns`` describes how contexts are learned and what the parameters do.
 
     Null and empty texts have no spans. Equal texts have equal spans. Without seeds nothing is learned.
+    Time grows with a text's length and matches, so texts with thousands of matches are no special case.
     Input columns with the names of added ones are replaced.
     """
-    docs = docs.withColumn("_seeds", _all_matches("text", SEEDS)).withColumn("_loose", _all_matches("text", LOOSE))
-    docs = docs.withColumn("_loose", F.filter("_loose", lambda span: ~_overlaps(span, F.col("_seeds"))))
-    patterns = settle(learn_patterns(docs.select("text", "_seeds", "_loose"), rounds, confidence, support))
+    docs = docs.withColumn("_found", _all_matches("text"))
+    sightings = docs.select(F.explode("_found").alias("found")).select("found.kind", "found.context", "found.instance", "found.seed")
+    patterns = settle(learn_patterns(sightings, rounds, confidence, support, doubt))
+    loose = F.filter("_found", lambda found: ~found["seed"])
+    named = _let(F.md5("text"), lambda name: F.transform(loose, lambda found: F.struct(name.alias("text"), found.alias("found"))))
     further = (
-        docs.where(F.size("_loose") > 0)
-        .select("text", F.explode(F.array_distinct("_loose")).alias("span"))
-        .select(F.md5("text").alias("_text"), "span", F.col("span.kind").alias("kind"), _context("text", F.col("span")).alias("context"))
+        docs.select(F.explode(named).alias("_row"))
+        .select(F.col("_row.text").alias("_text"), "_row.found.kind", "_row.found.context", F.col("_row.found").cast(_FOUND).alias("found"))
         .join(small(patterns), ["kind", "context"])
         .groupBy("_text")
-        .agg(F.collect_set("span").alias("_further"))
+        .agg(F.collect_set("found").alias("_further"))
     )
+    short = lambda found: F.transform(found, lambda f: F.struct(*(f[name].alias(name) for name in ("start", "rank", "end", "kind"))))
     none = F.array().cast(f"array<{_SPAN}>")
     return (
-        docs.join(small(settle(further)), F.md5("text") == F.col("_text"), "left")
-        .withColumns({"seed_spans": F.col("_seeds"), "spans": F.array_sort(F.concat("_seeds", F.coalesce("_further", none)))})
-        .drop("_seeds", "_loose", "_text", "_further")
+        docs.withColumn("seed_spans", short(F.filter("_found", lambda found: found["seed"])))
+        .join(small(settle(further.select("_text", short("_further").alias("_further")))), F.md5("text") == F.col("_text"), "left")
+        .withColumn("spans", F.array_sort(F.concat("seed_spans", F.coalesce("_further", none))))
+        .drop("_found", "_text", "_further")
     )
 
 
 def redact(text: str = "text", spans: str = "spans") -> Column:
     """The text with each span replaced by its kind in angle brackets; of overlapping spans one replacement stays."""
-    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
+    gap = "struct<start:int,end:int,kind:string>"
+
+    def step(reach: Column, span: Column) -> tuple[Column, Column]:
+        before = F.array(F.struct(reach.alias("start"), span["start"].alias("end"), span["kind"].alias("kind")))
+        return F.greatest(reach, span["end"]), F.when(span["start"] >= reach, before).otherwise(F.array().cast(f"array<{gap}>"))
 
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        out = F.when(span["start"] >= state["at"], F.concat(state["out"], gap, F.lit("<"), span["kind"], F.lit(">"))).otherwise(state["out"])
-        return F.struct(out.alias("out"), F.greatest(state["at"], span["end"]).alias("at"))
+    def write(gaps: Column) -> Column:
+        first = gaps[0]["start"]
+        stretch = F.substring(text, first + 1, F.element_at(gaps, -1)["end"] - first)
+        piece = lambda part, g: F.concat(F.substring(part, g["start"] - first + 1, g["end"] - g["start"]), F.lit("<"), g["kind"], F.lit(">"))
+        return _let(stretch, lambda part: F.array_join(F.transform(gaps, lambda g: piece(part, g)), ""))
 
-    rest = lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(F.col(text))
+    written = F.array_join(F.transform(_blocks(_scan(F.col(spans), F.lit(0), step, gap)), write), "")
+    rest = F.substring(text, F.array_max(F.transform(spans, lambda span: span["end"])) + 1, F.length(text))
+    return F.when(F.size(spans) > 0, F.concat(written, rest)).otherwise(F.col(text))

@@ -105,6 +105,28 @@ def test_contexts_reveal_unseen_identifiers(spark):
     assert found[12] == [("phone", 20)] and found[13] == [] and all(found[i] for i in range(12))
 
 
+def test_found_identifiers_reveal_further_contexts(spark):
+    # Made-up contact lines. Only the first phrase has exact numbers; the second shares numbers with it.
+    exact = [f"{i} please call us at +1 555 010 {1000 + i} today" for i in range(12)]
+    shared = [f"{i} {phrase} 555 020 {2000 + i} today" for i in range(12) for phrase in ("please call us at", "ring the office")]
+    df = docs(spark, [*exact, *shared, "9 ring the office 555 030 3000 today", "9 built the wall 555 020 2001 bricks"])
+    found = [[(s.kind, s.start) for s in r.spans] for r in find_personal_data(df).orderBy("doc_id").collect()]
+    assert all(len(spans) == 1 for spans in found[:-1]) and found[-2] == [("phone", 18)] and found[-1] == []
+
+
+def test_thousands_of_addresses_in_a_text(spark):
+    # Made-up addresses, exact and without a domain's end.
+    parts = [f"user{i}@example.org" if i % 4 else f"user{i}@intranet" for i in range(20_000)]
+    text, want, at = " write to ".join(parts), [], 0
+    for i, part in enumerate(parts):
+        want += [(at, at + len(part))] if i % 4 else []
+        at += len(part) + len(" write to ")
+    row = find_personal_data(docs(spark, [text])).withColumn("safe", redact(spans="seed_spans")).first()
+    assert [(s.start, s.end) for s in row.seed_spans] == want
+    assert row.safe == re.sub(r"\S+@example.org", "<email>", text)
+    assert len(row.spans) == 20_000 - 1  # the first has no words before it
+
+
 def test_doubtful_contexts_reveal_nothing(spark):
     # Made-up numbers; half of them fail the card check, and those stand after two phrases.
     def number(i, valid):
