@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.operators import revenue as rv
+from meterflow.operators import traffic as tr
 from meterflow.operators import usage_quality as uq
 from meterflow.plans.tables import read_table
 from meterflow.sources.usage import checked_pay_types
@@ -91,3 +92,13 @@ def subscriber_charges_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why a day's reported revenue moved: late records and re-sent ones."""
     return rv.daily_reconciliation(read_table(spark, data_dir, "sms_usage"))
+
+
+def traffic_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per 15 minutes and pay type beside the usual number, to catch outages and missing files."""
+    return tr.traffic_gaps(window_stats(spark, data_dir))
+
+
+def sender_peak_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per calling party and day, the most messages and recipients within an hour, to find spam and fraud."""
+    return tr.sender_peak_reach(read_table(spark, data_dir, "sms_usage"))

@@ -143,3 +143,35 @@ USAGE_ARCHIVE_SQL = "WITH" + _ACCEPTED + """
 SELECT * EXCLUDE (ingest_ts, source_file, revenue_toman), CAST(event_time AS DATE) AS event_date,
        min(ingest_ts) AS first_ingest, count(*) AS deliveries
 FROM accepted GROUP BY ALL"""
+
+TRAFFIC_GAPS_SQL = "WITH" + _WINDOWS + """,
+bounds AS (SELECT min(window_start)::DATE AS first_day, max(window_start) AS last_window FROM stats),
+grid AS (
+    SELECT w.window_start, l.Pay_type
+    FROM (SELECT unnest(generate_series(first_day::TIMESTAMP, last_window, INTERVAL 15 MINUTE)) AS window_start FROM bounds) w,
+         (SELECT DISTINCT Pay_type FROM stats) l
+),
+filled AS (
+    SELECT g.window_start, g.Pay_type, coalesce(s.Record_Count, 0) AS n
+    FROM grid g LEFT JOIN stats s ON g.window_start = s.window_start AND g.Pay_type IS NOT DISTINCT FROM s.Pay_type
+)
+SELECT f.window_start, f.Pay_type, CAST(f.n AS BIGINT) AS Record_Count, CAST(median(e.n) AS DOUBLE) AS usual_count
+FROM filled f LEFT JOIN filled e
+  ON f.Pay_type IS NOT DISTINCT FROM e.Pay_type AND e.window_start < f.window_start
+ AND e.window_start >= f.window_start - INTERVAL 7 DAY AND e.window_start::TIME = f.window_start::TIME
+GROUP BY f.window_start, f.Pay_type, f.n
+HAVING f.n > 0 OR max(e.n) > 0"""
+
+SENDER_PEAK_REACH_SQL = "WITH" + _ACCEPTED + """,
+sent AS (
+    SELECT CALLINGPARTYIMSI_494, CALLEDPARTYIMSI_495, event_time FROM accepted WHERE CALLINGPARTYIMSI_494 IS NOT NULL
+),
+spans AS (
+    SELECT a.CALLINGPARTYIMSI_494, a.event_time, count(*) AS records, count(DISTINCT b.CALLEDPARTYIMSI_495) AS recipients
+    FROM (SELECT DISTINCT CALLINGPARTYIMSI_494, event_time FROM sent) a JOIN sent b
+      ON a.CALLINGPARTYIMSI_494 = b.CALLINGPARTYIMSI_494
+     AND b.event_time <= a.event_time AND b.event_time > a.event_time - INTERVAL 3600 SECOND
+    GROUP BY ALL
+)
+SELECT event_time::DATE AS event_day, CALLINGPARTYIMSI_494, max(records) AS peak_records, max(recipients) AS peak_recipients
+FROM spans GROUP BY ALL"""

@@ -28,6 +28,8 @@ CASES = {
     "late_drop_counts": (pr.late_drop_counts, rs.LATE_DROP_COUNTS_SQL),
     "subscriber_charges_daily": (pr.subscriber_charges_daily, rs.SUBSCRIBER_CHARGES_DAILY_SQL),
     "daily_revenue_reconciliation": (pr.daily_revenue_reconciliation, rs.DAILY_REVENUE_RECONCILIATION_SQL),
+    "traffic_gaps": (pr.traffic_gaps, rs.TRAFFIC_GAPS_SQL),
+    "sender_peak_reach": (pr.sender_peak_reach, rs.SENDER_PEAK_REACH_SQL),
     "import_clean": (pd_.import_clean, ds.IMPORT_CLEAN_SQL),
     "import_skipped": (pd_.import_skipped, ds.IMPORT_SKIPPED_SQL),
     "import_summary": (pd_.import_summary, ds.IMPORT_SUMMARY_SQL),
