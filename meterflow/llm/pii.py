@@ -96,10 +96,14 @@ def _matches(text: Column, kind: str, pattern: str, seed: bool) -> Column:
     return F.when(text.rlike(_HINTS[kind]) & text.rlike(pattern), found).otherwise(nothing)
 
 
+def _exact_matches(text: Column) -> list[Column]:
+    return [_matches(text, kind, pattern, True) for kind, pattern in SEEDS.items()]
+
+
 def _all_matches(text: str) -> Column:
     """Every exact match, and the loose ones that touch none of them, in order of start."""
     whole = F.coalesce(F.col(text), F.lit(""))
-    exact = [_matches(whole, kind, pattern, True) for kind, pattern in SEEDS.items()]
+    exact = _exact_matches(whole)
     loose = [_matches(whole, kind, pattern, False) for kind, pattern in LOOSE.items()]
     keep = lambda found, free: F.when(found["seed"] | free, F.array(found)).otherwise(F.array().cast(f"array<{_FOUND}>"))
 
@@ -109,8 +113,11 @@ def _all_matches(text: str) -> Column:
     def before_seeds(following: Column, found: Column) -> tuple[Column, Column]:
         return F.when(found["seed"], found["start"]).otherwise(following), keep(found, found["end"] <= following)
 
-    forward = _scan(F.array_sort(F.concat(*exact, *loose)), F.lit(0), after_seeds, _FOUND)
-    return F.reverse(_scan(F.reverse(forward), F.lit(2**31 - 1), before_seeds, _FOUND))
+    def free(found: Column) -> Column:
+        forward = _scan(F.array_sort(found), F.lit(0), after_seeds, _FOUND)
+        return F.reverse(_scan(F.reverse(forward), F.lit(2**31 - 1), before_seeds, _FOUND))
+
+    return _let(F.concat(*exact, *loose), lambda found: F.when(F.size(found) > 0, free(found)).otherwise(found))
 
 
 def learn_patterns(found: DataFrame, rounds: int = 3, confidence: float = 0.8, support: int = 3, doubt: float = 0.25) -> DataFrame:
@@ -153,25 +160,24 @@ def find_personal_data(docs: DataFrame, rounds: int = 3, confidence: float = 0.8
     Time grows with a text's length and matches, so texts with thousands of matches are no special case.
     Input columns with the names of added ones are replaced.
     """
-    docs = docs.withColumn("_found", _all_matches("text"))
-    sightings = docs.select(F.explode("_found").alias("found")).select("found.kind", "found.context", "found.instance", "found.seed")
+    named = _let(F.md5("text"), lambda name: F.transform(_all_matches("text"), lambda found: F.struct(name.alias("text"), found.alias("found"))))
+    # An outer explode keeps the search from being repeated in a filter on its result.
+    rows = docs.select(F.explode_outer(named).alias("row")).where("row is not null")
+    sightings = settle(rows.select(F.col("row.text").alias("_text"), "row.found.*"))
     patterns = settle(learn_patterns(sightings, rounds, confidence, support, doubt))
-    loose = F.filter("_found", lambda found: ~found["seed"])
-    named = _let(F.md5("text"), lambda name: F.transform(loose, lambda found: F.struct(name.alias("text"), found.alias("found"))))
     further = (
-        docs.select(F.explode(named).alias("_row"))
-        .select(F.col("_row.text").alias("_text"), "_row.found.kind", "_row.found.context", F.col("_row.found").cast(_FOUND).alias("found"))
+        sightings.where("not seed")
         .join(small(patterns), ["kind", "context"])
         .groupBy("_text")
-        .agg(F.collect_set("found").alias("_further"))
+        .agg(F.collect_set(F.struct("start", "rank", "end", "kind")).alias("_further"))
     )
-    short = lambda found: F.transform(found, lambda f: F.struct(*(f[name].alias(name) for name in ("start", "rank", "end", "kind"))))
-    none = F.array().cast(f"array<{_SPAN}>")
+    exact = F.array_sort(F.concat(*_exact_matches(F.coalesce("text", F.lit("")))))
+    short = F.transform(exact, lambda found: F.struct(*(found[name].alias(name) for name in ("start", "rank", "end", "kind"))))
     return (
-        docs.withColumn("seed_spans", short(F.filter("_found", lambda found: found["seed"])))
-        .join(small(settle(further.select("_text", short("_further").alias("_further")))), F.md5("text") == F.col("_text"), "left")
-        .withColumn("spans", F.array_sort(F.concat("seed_spans", F.coalesce("_further", none))))
-        .drop("_found", "_text", "_further")
+        docs.withColumn("seed_spans", short)
+        .join(small(settle(further)), F.md5("text") == F.col("_text"), "left")
+        .withColumn("spans", F.array_sort(F.concat("seed_spans", F.coalesce("_further", F.array().cast(f"array<{_SPAN}>")))))
+        .drop("_text", "_further")
     )
 
 
