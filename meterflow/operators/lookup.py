@@ -11,10 +11,13 @@ Plan shape:
   winning row) before any join, so requests join one row per key. A key that
   draws a third of all requests is a skewed join partition, which adaptive
   execution splits (``spark.sql.adaptive.skewJoin.enabled``).
-* Patterns are de-duplicated first and each gets one equi-join key: its
-  first or last (up to) three literal characters, the first (up to) three
-  characters of a literal run inside it, or, for a pattern made only of ``%`` and ``_``, the
-  name length it needs (answered from a small table of name lengths).
+* Patterns are de-duplicated first and each gets one equi-join key: the
+  beginning or end of its longest literal run (see ``ANCHOR_SIZES``), or, for a
+  pattern made only of ``%`` and ``_``, the name length it needs (answered from a
+  small table of name lengths). Names only enter the join under keys of the
+  kinds and lengths that some pattern has. As nearly the whole run is compared, a
+  pattern meets few names that it does not match, however many names
+  share an ending.
 """
 
 from __future__ import annotations
@@ -28,32 +31,31 @@ from meterflow.functions.patterns import ESCAPE, is_pattern, like_pattern, liter
 from meterflow.functions.text import cache_key
 from meterflow.session import settle
 
-ANCHOR_CHARS = 3
+# Lengths of the join keys taken from literal runs; a run gives the longest that fits.
+ANCHOR_SIZES = (1, 2, 3, 4, 5, 6, 7, 8, 12, 16, 24, 32)
+# Up to this many distinct patterns are sent to every task, so that names need no shuffle to meet them.
+PATTERN_BROADCAST_ROWS = 100_000
 _WINNER = "_winner"
 
 
 @dataclass(frozen=True)
 class DirectoryIndex:
-    """The directory-side tables of a lookup, built once per directory.
+    """The directory as lookups join it, built once per directory.
 
-    ``keys``: one row per lower-cased name (match count, lowest-id row);
-    ``name_side``: what pattern keys join against. A stream over a fixed directory builds this
-    once (see :func:`staged_index`) instead of once per micro-batch.
+    ``keys``: one row per lower-cased name (match count, lowest-id row). A stream over a fixed
+    directory builds this once (see :func:`staged_index`) instead of once per micro-batch.
     """
 
     keys: DataFrame
-    name_side: DataFrame
 
 
 def index_directory(directory: DataFrame) -> DirectoryIndex:
-    keys = directory_keys(directory)
-    return DirectoryIndex(keys, _name_side(keys))
+    return DirectoryIndex(directory_keys(directory))
 
 
 def staged_index(directory: DataFrame) -> DirectoryIndex:
     """:func:`index_directory` written once under the shared checkpoint folder."""
-    idx = index_directory(directory)
-    return DirectoryIndex(settle(idx.keys), settle(idx.name_side))
+    return DirectoryIndex(settle(directory_keys(directory)))
 
 
 def _winner_struct() -> Column:
@@ -82,45 +84,38 @@ def _pattern_table(requests: DataFrame) -> DataFrame:
 
 
 def _anchor(pats: DataFrame) -> DataFrame:
-    """One join key per pattern.
+    """One join key per pattern, from the longest of its literal runs.
 
-    ``p``/``s``: the first or last (up to) three literal characters; ``L``: a
-    pattern of ``_`` only, matching names of exactly that length; ``G``: only
-    ``_`` and ``%``, matching names at least that long; ``g``: literals only in
-    the middle, keyed by the first (up to) three characters of a longest run,
-    which every match contains.
+    ``p``/``s``: the characters every match begins or ends with; ``g``: characters
+    that every match contains; ``L``: a pattern of ``_`` only, matching names of
+    exactly that length; ``G``: only ``_`` and ``%``, matching names at least that long.
     """
-    starts = F.transform("runs", lambda run: F.struct(F.least(F.length(run), F.lit(ANCHOR_CHARS)), F.substring(run, 1, ANCHOR_CHARS).alias("text")))
-    gram = F.array_max(starts)["text"]
+    longest = F.array_max(F.transform("runs", lambda run: F.struct(F.length(run).alias("size"), run.alias("text"))))
+    sizes = F.lit(list(ANCHOR_SIZES)).cast("array<int>")
     kind = (
-        F.when(F.length("pre") > 0, F.lit("p"))
-        .when(F.length("suf") > 0, F.lit("s"))
-        .when(F.col("shape_only") & ~F.col("like").contains("%"), F.lit("L"))
+        F.when(F.col("shape_only") & ~F.col("like").contains("%"), F.lit("L"))
         .when(F.col("shape_only"), F.lit("G"))
+        .when(F.length("pre") == F.col("longest.size"), F.lit("p"))
+        .when(F.length("suf") == F.col("longest.size"), F.lit("s"))
         .when(F.col("like").isNotNull(), F.lit("g"))
     )
-    need = F.length(F.regexp_replace("like", "%", ""))
-    k = (
-        F.when(kind == "p", F.least(F.length("pre"), F.lit(ANCHOR_CHARS)))
-        .when(kind == "s", F.least(F.length("suf"), F.lit(ANCHOR_CHARS)))
-        .when(kind == "g", F.length(gram))
-        .otherwise(need)
+    literal = F.col("a_kind").isin("p", "s", "g")
+    size = F.when(literal, F.array_max(F.filter(sizes, lambda n: n <= F.col("longest.size")))).otherwise(
+        F.length(F.regexp_replace("like", "%", ""))
     )
     key = (
-        F.when(kind == "p", F.substring("pre", 1, ANCHOR_CHARS))
-        .when(kind == "s", F.expr(f"substring(suf, -least(length(suf), {ANCHOR_CHARS}))"))
-        .when(kind == "g", gram)
+        F.when(F.col("a_kind") == "p", F.substring("pre", F.lit(1), F.col("a_k")))
+        .when(F.col("a_kind") == "s", F.substring("suf", -F.col("a_k"), F.col("a_k")))
+        .when(F.col("a_kind") == "g", F.substring("longest.text", F.lit(1), F.col("a_k")))
         .otherwise(F.lit(""))
     )
-    return pats.withColumn("a_kind", kind).withColumn("a_k", k).withColumn("a_key", key)
+    return pats.withColumn("longest", longest).withColumn("a_kind", kind).withColumn("a_k", size).withColumn("a_key", key)
 
 
-def _name_side(keys: DataFrame) -> DataFrame:
-    """Everything a pattern key can meet: each name under its prefixes and
-    suffixes of 1 to ANCHOR_CHARS characters and under each distinct run of
-    as many characters inside it (one name per row, checked with LIKE
-    after the join), plus per-length summaries for the ``L`` and ``G`` keys (a
-    count and the lowest-id row, no check needed).
+def _name_side(keys: DataFrame, wanted: list[tuple[str, int]]) -> DataFrame:
+    """Every name under each key of a ``wanted`` kind and length that it can be
+    met by (one name per row, checked with LIKE after the join), plus per-length
+    summaries for the ``L`` and ``G`` keys (a count and the lowest-id row, no check needed).
 
     All of it comes from ``keys``, without filters of its own: Spark then finds
     the same shuffle in each part of a lookup's plan and reads the directory once.
@@ -131,17 +126,14 @@ def _name_side(keys: DataFrame) -> DataFrame:
         length = length if isinstance(length, Column) else F.lit(length)
         return F.struct(F.lit(kind).alias("a_kind"), length.alias("a_k"), text.alias("a_key"))
 
-    ends = [
-        F.when(size >= k, entry(kind, k, F.substring("lname", 1 if kind == "p" else -k, k)))
-        for k in range(1, ANCHOR_CHARS + 1)
-        for kind in ("p", "s")
-    ]
-    runs_at = lambda i: F.array(*(F.substring("lname", i, F.lit(k)) for k in range(1, ANCHOR_CHARS + 1)))
-    grams = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), F.greatest(size, F.lit(1))), runs_at)))
-    inside = F.transform(grams, lambda gram: entry("g", F.length(gram), gram))
-    anchors = keys.select(
-        F.explode_outer(F.concat(F.array_compact(F.array(*ends)), inside)).alias("a"), "lname", F.col("matches").alias("_n"), F.col(_WINNER).alias("_w")
-    ).select("a.*", "lname", "_n", "_w")
+    def entries(kind: str, k: int) -> Column:
+        if kind == "g":
+            starts = F.sequence(F.lit(1), F.greatest(size - k + 1, F.lit(1)))
+            texts = F.array_distinct(F.transform(starts, lambda i: F.substring("lname", i, F.lit(k))))
+        else:
+            texts = F.array(F.substring("lname", 1 if kind == "p" else -k, k))
+        return F.transform(F.filter(texts, lambda text: F.length(text) == k), lambda text: entry(kind, k, text))
+
     lengths = keys.groupBy(size.alias("_len")).agg(F.sum("matches").alias("_n"), F.min(_WINNER).alias("_w"))
     shapes = F.concat(
         F.array(entry("L", F.col("_len"), F.lit(""))),
@@ -151,8 +143,26 @@ def _name_side(keys: DataFrame) -> DataFrame:
         lengths.select(F.explode_outer(shapes).alias("a"), "_n", "_w")
         .groupBy("a.a_kind", "a.a_k", "a.a_key")
         .agg(F.sum("_n").alias("_n"), F.min("_w").alias("_w"))
+        .withColumn("lname", F.lit(None).cast("string"))
     )
-    return anchors.unionByName(by_length.withColumn("lname", F.lit(None).cast("string")))
+    literal = [entries(kind, k) for kind, k in wanted if kind in "psg"]
+    if not literal:
+        return by_length
+    anchors = keys.select(F.explode_outer(F.concat(*literal)).alias("a"), "lname", F.col("matches").alias("_n"), F.col(_WINNER).alias("_w"))
+    return anchors.select("a.*", "lname", "_n", "_w").unionByName(by_length)
+
+
+def pattern_candidates(requests: DataFrame, keys: DataFrame) -> DataFrame:
+    """Pairs of a distinct pattern and a name (or length summary) that share a join key.
+
+    The patterns are written once, which tells what keys the names need. The
+    names, whose number under all keys Spark can't foresee, are never broadcast.
+    """
+    pats = settle(_anchor(_pattern_table(requests)).where(F.col("like").isNotNull()).select("lpat", "like", "a_kind", "a_k", "a_key"))
+    sizes = pats.groupBy("a_kind", "a_k").count().where("a_kind in ('p', 's', 'g')").collect()
+    few = pats.count() <= PATTERN_BROADCAST_ROWS
+    names = _name_side(keys, sorted((row["a_kind"], row["a_k"]) for row in sizes))
+    return names.join(pats.hint("broadcast" if few else "merge"), ["a_kind", "a_k", "a_key"])
 
 
 def pattern_matches(requests: DataFrame, directory: DataFrame, index: DirectoryIndex | None = None) -> DataFrame:
@@ -161,11 +171,9 @@ def pattern_matches(requests: DataFrame, directory: DataFrame, index: DirectoryI
     All patterns take one equi-join against :func:`_name_side`.
     """
     idx = index or index_directory(directory)
-    pats = _anchor(_pattern_table(requests)).where(F.col("like").isNotNull())
     matched = F.expr(f"like(lname, like, '{ESCAPE}{ESCAPE}')")
     return (
-        pats.select("lpat", "like", "a_kind", "a_k", "a_key")
-        .join(idx.name_side, ["a_kind", "a_k", "a_key"])
+        pattern_candidates(requests, idx.keys)
         .where(F.col("lname").isNull() | matched)
         .groupBy("lpat")
         .agg(F.sum("_n").cast("bigint").alias("matches"), F.min("_w").alias(_WINNER))

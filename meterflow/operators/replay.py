@@ -61,7 +61,7 @@ def resolve_then(requests: DataFrame, directory: DataFrame, final: DataFrame, va
 
     ``final`` is ``directory`` after all ``valid`` writes.
     """
-    won = lk.resolve(requests, final).select("seq", "ts", "city", "latency_ms", "cache_key", "id")
+    won = settle(lk.resolve(requests, final).select("seq", "ts", "city", "latency_ms", "cache_key", "id"))
     writes = valid.join(final.select("name", "id"), "name").select("id", "seq", "received_at", "country_code")
     return codes_in_force(won, directory, writes)
 

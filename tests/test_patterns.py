@@ -74,6 +74,21 @@ def test_patterns_never_meet_every_name(spark):
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
+def test_names_with_a_common_ending_are_told_apart(spark):
+    """Patterns meet the names they match, not all that end in the same word."""
+    towns = [f"{a}{b}{c}o town" for a in "bcdfghklmn" for b in "aeiou" for c in "bcdfghklmn"]
+    directory = spark.createDataFrame([(i, name, "C") for i, name in enumerate(towns)], "id long, name string, country_code string")
+    asked = ["_" + name[1:] for name in towns[:50]] + [name[:4] + "%" for name in towns[:50]]
+    requests = spark.createDataFrame([(i, text) for i, text in enumerate(asked)], "seq long, city string")
+    assert lk.pattern_candidates(requests, lk.directory_keys(directory)).count() <= 50 * 10 + 50
+
+
+def test_many_patterns_are_shuffled(spark, monkeypatch):
+    """Without a broadcast of the patterns the matches are the same."""
+    monkeypatch.setattr(lk, "PATTERN_BROADCAST_ROWS", 1)
+    test_random_patterns(spark)
+
+
 def test_directory_is_read_once(spark, sf001):
     requests, directory = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("lookup_requests", "cities"))
     found = lk.lookup_resolve(requests, directory)
