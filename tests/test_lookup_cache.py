@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from meterflow.operators import access as ac
 from meterflow.operators import lookup as lk
-from meterflow.operators.cache import CachePolicy, cache_timeline
+from meterflow.operators.cache import CachePolicy, cache_timeline, chunk_buckets
 from meterflow.operators.lookup import resolved_requests
 from meterflow.operators.ordering import range_buckets
 from tests.cache_model import model_timeline
@@ -157,3 +157,10 @@ def test_approximate_views_within_their_bounds(spark, sf001):
         for p, est in ((0.5, row.p50), (0.95, row.p95), (0.99, row.p99)):
             ranks = [i + 1 for i, v in enumerate(values) if v == est]
             assert any(abs(r - p * n) <= 0.01 * n + 1 for r in ranks), (status_, p)
+
+
+def test_chunks_do_not_grow_with_the_log(spark):
+    """What one task holds in memory stays the same, however long the log."""
+    log = spark.range(0, 2_000_000, 1, 8).withColumnRenamed("id", "seq")
+    sizes = log.groupBy(chunk_buckets(log).bucket(F.col("seq"))).count()
+    assert sizes.agg(F.max("count")).first()[0] < 60_000
