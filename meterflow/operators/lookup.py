@@ -12,12 +12,12 @@ Plan shape:
   draws a third of all requests is a skewed join partition, which adaptive
   execution splits (``spark.sql.adaptive.skewJoin.enabled``).
 * Patterns are de-duplicated first and each gets one equi-join key: the
-  beginning or end of its longest literal run (see ``ANCHOR_SIZES``), or, for a
-  pattern made only of ``%`` and ``_``, the name length it needs (answered from a
-  small table of name lengths). Names only enter the join under keys of the
-  kinds and lengths that some pattern has. As nearly the whole run is compared, a
-  pattern meets few names that it does not match, however many names
-  share an ending.
+  longest literal run, whole if names begin or end with it (see ``END_SIZE``) and
+  else nearly whole (see ``ANCHOR_SIZES``), or, for a pattern made only of ``%``
+  and ``_``, the name length it needs (answered from a small table of name
+  lengths). Names only enter the join under keys of the kinds and lengths that
+  some pattern has. So a pattern meets few names that it does not match, however
+  many names share an ending.
 """
 
 from __future__ import annotations
@@ -31,7 +31,9 @@ from meterflow.functions.patterns import ESCAPE, is_pattern, like_pattern, liter
 from meterflow.functions.text import cache_key
 from meterflow.session import settle
 
-# Lengths of the join keys taken from literal runs; a run gives the longest that fits.
+# A run that names begin or end with is a join key itself, or this many of its characters if it is longer.
+END_SIZE = 64
+# Lengths of the join keys taken from runs inside names, where every position gives a key; a run gives the longest that fits.
 ANCHOR_SIZES = (1, 2, 3, 4, 5, 6, 7, 8, 12, 16, 24, 32)
 # Up to this many distinct patterns are sent to every task, so that names need no shuffle to meet them.
 PATTERN_BROADCAST_ROWS = 100_000
@@ -99,9 +101,10 @@ def _anchor(pats: DataFrame) -> DataFrame:
         .when(F.length("suf") == F.col("longest.size"), F.lit("s"))
         .when(F.col("like").isNotNull(), F.lit("g"))
     )
-    literal = F.col("a_kind").isin("p", "s", "g")
-    size = F.when(literal, F.array_max(F.filter(sizes, lambda n: n <= F.col("longest.size")))).otherwise(
-        F.length(F.regexp_replace("like", "%", ""))
+    size = (
+        F.when(F.col("a_kind").isin("p", "s"), F.least("longest.size", F.lit(END_SIZE)))
+        .when(F.col("a_kind") == "g", F.array_max(F.filter(sizes, lambda n: n <= F.col("longest.size"))))
+        .otherwise(F.length(F.regexp_replace("like", "%", "")))
     )
     key = (
         F.when(F.col("a_kind") == "p", F.substring("pre", F.lit(1), F.col("a_k")))

@@ -83,6 +83,16 @@ def test_names_with_a_common_ending_are_told_apart(spark):
     assert lk.pattern_candidates(requests, lk.directory_keys(directory)).count() <= 50 * 10 + 50
 
 
+def test_patterns_meet_names_by_their_whole_ends(spark):
+    """Names that differ only ahead of a long common ending, or behind a long common beginning, are told apart too."""
+    heads = [f"{a}{b}{c}" for a in "bcdfghklmn" for b in "aeiou" for c in "bcdfghklmn"]
+    names = [f"x{head} new towns" for head in heads] + [f"new towns {head}x" for head in heads]
+    directory = spark.createDataFrame([(i, name, "C") for i, name in enumerate(names)], "id long, name string, country_code string")
+    asked = [f"_{head} new towns" for head in heads] + [f"new towns {head}_" for head in heads]
+    requests = spark.createDataFrame([(i, text) for i, text in enumerate(asked)], "seq long, city string")
+    assert lk.pattern_candidates(requests, lk.directory_keys(directory)).count() == len(names)
+
+
 def test_many_patterns_are_shuffled(spark, monkeypatch):
     """Without a broadcast of the patterns the matches are the same."""
     monkeypatch.setattr(lk, "PATTERN_BROADCAST_ROWS", 1)
