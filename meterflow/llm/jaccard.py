@@ -234,7 +234,8 @@ def _may_be_alike(percent: int) -> Column:
 def _first_tokens_allow(percent: int) -> Column:
     """Whether the first tokens of ``a_`` and ``b_``, of which they may share all that follow, leave them alike.
 
-    Near copies differ in rare tokens, which come first, so this tells almost all that are not alike.
+    Near copies differ in rare tokens, which come first, so this tells almost all that are not alike. Tokens
+    may be cut to their upper bits: some then seem to be shared, which only keeps a pair.
     """
 
     def parts(tokens: pa.Array) -> list[np.ndarray]:
@@ -243,8 +244,8 @@ def _first_tokens_allow(percent: int) -> Column:
     def solve(left: pa.Array, n: pa.Array, right: pa.Array, m: pa.Array) -> pa.Array:
         n, m, shared = n.to_numpy(), m.to_numpy(), []
         for a, size, b, other in zip(parts(left), n.tolist(), parts(right), m.tolist()):
-            last = min(a[-1], b[-1])  # up to here all tokens of both are known
-            a, b = (tokens[: np.searchsorted(tokens, last, side="right")] for tokens in (a, b))
+            last = min(a[-1], b[-1])  # before this all tokens of both are known
+            a, b = (tokens[: np.searchsorted(tokens, last)] for tokens in (a, b))
             known = np.sort(np.concatenate([a, b]))
             shared.append(np.count_nonzero(known[1:] == known[:-1]) + min(size - len(a), other - len(b)))
         return pa.array(_enough(np.array(shared, np.int64), n, m, percent))
@@ -263,7 +264,11 @@ def _links(pairs: DataFrame, docs: DataFrame, sets: DataFrame, length: int, comm
     """Those ``pairs`` (``a``, ``b``) of sets that are alike, by their whole sets, which are read from the texts again."""
     pairs = settle(pairs)
     ids = lambda pairs: pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    near = _with_sides(pairs, sets.join(small(settle(ids(pairs))), "id", "left_semi"), "n", "tokens")
+    # Every pair carries the tokens of a side through a shuffle; half of their bits are enough here.
+    brief = sets.join(small(settle(ids(pairs))), "id", "left_semi").select(
+        "id", "n", F.transform("tokens", lambda token: F.shiftright(token, 32).cast("int")).alias("tokens")
+    )
+    near = _with_sides(pairs, brief, "n", "tokens")
     pairs = settle(near.where(_first_tokens_allow(percent)).select("a", "b"))
     wanted = settle(sets.join(ids(pairs), "id", "left_semi").select(F.col("least").alias("_least")).distinct())
     texts = docs.join(small(wanted), F.col("key").eqNullSafe(F.col("_least")), "left_semi")
@@ -295,7 +300,8 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80, key: str
     places, marks = sets.select("id", "least"), sets.select("id", "n", "signature")
 
     # The smaller of two linked sets has the shared token among still fewer: up to 0 it leads.
-    late = F.col("at") - F.col("n") + F.ceil(F.col("n") * 2 * percent / (100 + percent) - 1e-9)
+    needed = lambda n: F.ceil(n * 2 * percent / (100 + percent) - 1e-9)
+    late = F.col("at") - F.col("n") + needed(F.col("n"))
     rows = sets.select("id", "n", F.posexplode("tokens").alias("at", "token")).select("id", "token", late.cast("int").alias("late"))
     group = Window.partitionBy("token")
     rows = rows.withColumns({"members": F.bit_xor("id").over(group), "met": F.count("id").over(group)}).where("met > 1")
@@ -303,9 +309,12 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80, key: str
     rows = rows.groupBy("members", "id").agg(F.min("late").alias("late"))
     group = Window.partitionBy("members")
     rows = rows.withColumn("hub", F.min(F.struct("late", "id")).over(group)).where("hub.late <= 0")
-    rows = settle(rows.select("members", "id", (F.col("late") <= 0).alias("leads"), F.col("hub.id").alias("hub")))
+    rows = settle(rows.select("members", "id", "late", (F.col("late") <= 0).alias("leads"), F.col("hub.id").alias("hub"), F.col("hub.late").alias("hub_late")))
 
-    pairs = rows.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
+    # Two sets share no more than what follows their first common token in either. This needs no signatures, which are large.
+    pairs = rows.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b"), "hub_late", "late").distinct()
+    left = F.least(needed(F.col("a_.n")) - F.col("hub_late"), needed(F.col("b_.n")) - F.col("late"))
+    pairs = _with_sides(pairs, marks, "n").where((100 + percent) * left >= percent * (F.col("a_.n") + F.col("b_.n"))).select("a", "b").distinct()
     pairs = _with_sides(pairs, marks, "n", "signature").where(_may_be_alike(percent)).select("a", "b")
     links = settle(_links(pairs, docs, sets, length, common, percent))
 

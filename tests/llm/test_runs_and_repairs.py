@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from meterflow.llm import conversations, jaccard
 from meterflow.llm.conversations import plan_repairs, repair
@@ -168,3 +169,15 @@ def test_similar_groups_with_repeated_and_missing_keys(spark):
     got = Counter(tuple(r) for r in similar_groups(df).collect())
     assert got == Counter([(7, 46, 3), (7, 46, 3), (None, 47, 3), (None, 1, None), (3, 1, 3), (3, 47, 3)])
     assert similar_groups(df.limit(0)).count() == 0
+
+
+def test_texts_of_unlike_size_need_no_signatures(spark, monkeypatch):
+    """A passage that a short and a long text share does not bring their signatures together."""
+    compared = F.when(F.col("a_.n") + F.col("b_.n") > 0, F.raise_error(F.lit("signatures were compared")).cast("boolean"))
+    monkeypatch.setattr(jaccard, "_may_be_alike", lambda percent: compared)
+    rows = []
+    for i in range(20):
+        passage = " ".join(f"p{i}w{j}" for j in range(20))
+        rows += [(2 * i, passage), (2 * i + 1, passage + " " + " ".join(f"q{i}w{j}" for j in range(40)))]
+    got = similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(i, i) for i in range(40)]
